@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.operators import encoding, labels, panel
+from arrears.operators import encoding, labels, panel, sampling
 from arrears.session import read_table, stage
+from arrears.sources import exports
 
 
 def source_key(base: str) -> str:
@@ -98,3 +99,29 @@ def account_matrix(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
         )
 
     return stage(spark, "account_matrix", (source_key(base), seed), build, partition_by=["train_valid_test_ind"])
+
+
+def sequence_shards(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """The model panel written as 50 shards, partitioned by split and shard, sorted within files."""
+    return stage(
+        spark,
+        "sequence_shards",
+        (source_key(base), seed),
+        lambda: exports.shard_layout(model_inputs(spark, base, seed)),
+        partition_by=["train_valid_test_ind", "shard"],
+    )
+
+
+def loan_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """Per loan: split, ever-default flag and row counts before and after truncation."""
+    return stage(spark, "loan_lengths", (source_key(base),), lambda: sampling.loan_lengths(sequence_shards(spark, base)))
+
+
+def downsampled(spark: SparkSession, base: str, ratio: float, seed: int = 7) -> DataFrame:
+    """Trainable loans after exact downsampling of non-defaulters."""
+    return stage(
+        spark,
+        "downsampled",
+        (source_key(base), float(ratio), seed),
+        lambda: sampling.downsample_negatives(sampling.trainable_loans(loan_lengths(spark, base)), ratio, seed),
+    )

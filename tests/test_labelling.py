@@ -27,3 +27,26 @@ def test_matches_reference_sql_on_odd_tables(spark, odd, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:2], ids=[c[0].__name__ for c in CASES[:2]])
 def test_matches_reference_sql_on_small_tables(spark, small, job, sql):
     assert_matches(job(spark, small), small, sql) > 0
+
+
+PANEL_CASES = [
+    (labelling.split_loans, labelling_sql.SPLIT_LOANS_SQL),
+    (labelling.balance_stats, labelling_sql.BALANCE_STATS_SQL),
+    (labelling.build_model_inputs, labelling_sql.BUILD_MODEL_INPUTS_SQL),
+    (labelling.export_account_matrix, labelling_sql.EXPORT_ACCOUNT_MATRIX_SQL),
+    (labelling.category_cardinalities, labelling_sql.CATEGORY_CARDINALITIES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", PANEL_CASES, ids=[c[0].__name__ for c in PANEL_CASES])
+def test_model_panel_matches_reference_sql(spark, odd, job, sql):
+    assert_matches(job(spark, odd), odd, sql) > 0
+
+
+def test_split_uniform_is_the_documented_hash(spark, small):
+    row = spark.range(1).selectExpr("'100000000001' AS loan_id")
+    from arrears.functions import key_uniform
+    from pyspark.sql import functions as F
+
+    r = row.select(key_uniform(F.col("loan_id"), 42).alias("r")).first().r
+    assert r == 215862347 / 2**32
