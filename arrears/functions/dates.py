@@ -16,12 +16,12 @@ def parse_month(text: Column) -> Column:
     well_formed = text.rlike(MONTH_TEXT)
     month = F.substring(text, 1, 2).try_cast("int")
     ok = well_formed & month.between(1, 12)
-    return F.when(ok, F.try_to_date(F.concat(F.lit("01/"), text), F.lit("dd/MM/yyyy")))
+    return F.when(ok, F.try_to_date(F.concat(F.lit("01/"), text), "dd/MM/yyyy"))
 
 
 def parse_date(text: Column) -> Column:
     """``MM/DD/YYYY`` to a date; NULL when not of that form or not a real calendar day."""
-    return F.when(text.rlike(DAY_TEXT), F.try_to_date(text, F.lit("MM/dd/yyyy")))
+    return F.when(text.rlike(DAY_TEXT), F.try_to_date(text, "MM/dd/yyyy"))
 
 
 def month_key(date: Column) -> Column:
