@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.operators import encoding, labels, panel, sampling
+from arrears.operators import encoding, labels, macros, panel, sampling
 from arrears.session import read_table, stage
 from arrears.sources import exports
 
@@ -125,3 +125,27 @@ def downsampled(spark: SparkSession, base: str, ratio: float, seed: int = 7) ->
         (source_key(base), float(ratio), seed),
         lambda: sampling.downsample_negatives(sampling.trainable_loans(loan_lengths(spark, base)), ratio, seed),
     )
+
+
+def macro_table(spark: SparkSession, base: str) -> DataFrame:
+    """The standardized monthly macro table."""
+    return _macro(spark, base)[0]
+
+
+def macro_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per-series mean and standard deviation behind the macro table."""
+    return _macro(spark, base)[1]
+
+
+def _macro(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    built: dict[str, DataFrame] = {}
+
+    def parts() -> tuple[DataFrame, DataFrame]:
+        if not built:
+            table, stats = macros.build_macro_table(spark, read_table(spark, base, "macro_observations"))
+            built["table"], built["stats"] = table, stats
+        return built["table"], built["stats"]
+
+    stats = stage(spark, "macro_stats", (source_key(base),), lambda: parts()[1])
+    table = stage(spark, "macro_table", (source_key(base),), lambda: parts()[0])
+    return table, stats
