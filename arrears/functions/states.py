@@ -53,8 +53,9 @@ def clip_state(state: Column, k: int) -> Column:
 
 
 def one_hot(state: Column, k: int) -> Column:
-    """Indicator array of length ``k`` with 1.0 at position ``state``."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.when(i == state, F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
+    """Indicator array of length ``k`` with 1.0 at position ``state`` (all 0.0 for NULL).
+
+    Built from plain ``CASE`` expressions rather than a lambda, so it stays
+    inside whole-stage code generation.
+    """
+    return F.array(*[F.when(state == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(k)])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.operators import encoding, labels, macros, panel, sampling
+from arrears.operators import encoding, labels, macros, panel, sampling, sequences
 from arrears.session import read_table, stage
 from arrears.sources import exports
 
@@ -149,3 +149,48 @@ def _macro(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     stats = stage(spark, "macro_stats", (source_key(base),), lambda: parts()[1])
     table = stage(spark, "macro_table", (source_key(base),), lambda: parts()[0])
     return table, stats
+
+
+def packed(spark: SparkSession, base: str) -> DataFrame:
+    """Each modelled loan's truncated months as one ordered array, beside its account ids."""
+    return stage(
+        spark,
+        "packed",
+        (source_key(base),),
+        lambda: sequences.pack_sequences(sequence_shards(spark, base), account_matrix(spark, base)),
+    )
+
+
+def examples(
+    spark: SparkSession, base: str, layout: str, k: int, with_macros: bool = False, future_macros: bool = False
+) -> DataFrame:
+    """Training examples of one feature layout and state count, stored partitioned by split."""
+
+    def build() -> DataFrame:
+        return sequences.horizon_examples(
+            sequence_shards(spark, base),
+            account_matrix(spark, base),
+            layout=layout,
+            k=k,
+            macros=macro_table(spark, base) if with_macros else None,
+            future_macros=future_macros,
+        )
+
+    return stage(
+        spark,
+        "examples",
+        (source_key(base), layout, k, with_macros, future_macros),
+        build,
+        partition_by=["train_valid_test_ind"],
+    )
+
+
+def monthly_examples(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly PD sequences (8 state indicators and three base values per month), by split."""
+    return stage(
+        spark,
+        "monthly_examples",
+        (source_key(base),),
+        lambda: sequences.monthly_pd_examples(sequence_shards(spark, base)),
+        partition_by=["train_valid_test_ind"],
+    )

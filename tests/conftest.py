@@ -37,10 +37,9 @@ def spark() -> SparkSession:
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="arrears-test-ckpt-")
         session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
