@@ -102,3 +102,37 @@ def build_macro_table(
 def macro_vector(columns: list[str] | None = None):
     """Array column of the macro values of a row, in table column order."""
     return F.array(*[F.col(c) for c in (columns or MACRO_COLUMNS)])
+
+
+def scenario_paths(
+    scenarios: DataFrame, stats: DataFrame, first_month: str, horizon: int = 12, series: list[str] | None = None
+) -> DataFrame:
+    """Per scenario, ``future_macros``: ``horizon`` months from ``first_month``, each the series in table order.
+
+    Values are standardized with the statistics of the macro table. A month or
+    series missing from a scenario is an error. The scenario table is small
+    (scenarios x months x series).
+    """
+    from arrears.functions import months_apart
+
+    series = series or MACRO_SERIES
+    positions = series_frame(scenarios.sparkSession, series)
+    h = months_apart(F.col("month"), F.lit(first_month).cast("date")) + 1
+    z = (
+        scenarios.join(F.broadcast(positions), "series_id")
+        .join(F.broadcast(stats), "series_id")
+        .withColumn("h", h.cast("int"))
+        .where(F.col("h").between(1, horizon))
+        .withColumn("z", F.try_divide(F.col("value") - F.col("mean"), F.col("sd")))
+    )
+    per_month = z.groupBy("scenario_id", "h").agg(F.sort_array(F.collect_list(F.struct("series_pos", "z"))).alias("v"))
+    month_vec = F.when(
+        F.size("v") != len(series), F.raise_error(F.lit("a scenario month lacks a modelled series"))
+    ).otherwise(F.transform("v", lambda x: x["z"]))
+    per_scenario = per_month.select("scenario_id", "h", month_vec.alias("values")).groupBy("scenario_id").agg(
+        F.sort_array(F.collect_list(F.struct("h", "values"))).alias("p")
+    )
+    path = F.when(F.size("p") != horizon, F.raise_error(F.lit("a scenario lacks a forecast month"))).otherwise(
+        F.transform("p", lambda x: x["values"])
+    )
+    return per_scenario.select("scenario_id", path.alias("future_macros"))

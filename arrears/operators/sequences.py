@@ -210,6 +210,40 @@ def horizon_examples(
     return examples.join(ids, "loan_id")
 
 
+def history_examples(
+    shards: DataFrame,
+    macros: DataFrame,
+    as_of: int,
+    k: int = 9,
+    min_rows: int = HISTORY,
+    months_after_default: int = 11,
+) -> DataFrame:
+    """Forecast inputs at the end of the data: loans active in month ``as_of``.
+
+    Keeps loans whose truncated rows reach ``as_of`` and number at least
+    ``min_rows`` up to it; all those rows are history, in the macro layout
+    with ``k`` states. There is no target.
+    """
+    rows = truncate_after_default(shards, months_after_default).where(F.col("yyyymm") <= as_of)
+    feats = month_features(rows, "macro", k, macros)
+    packed = feats.groupBy("loan_id").agg(
+        F.min("train_valid_test_ind").cast("int").alias("train_valid_test_ind"),
+        F.sort_array(F.collect_list(F.struct("yyyymm", "state", "feature", "ids"))).alias("__steps"),
+    )
+    last = F.element_at("__steps", -1)
+    kept = packed.where((last["yyyymm"] == as_of) & (F.size("__steps") >= min_rows))
+    features = F.transform("__steps", lambda s: s["feature"])
+    missing = F.exists("__steps", lambda s: s["feature"].isNull())
+    return kept.select(
+        "loan_id",
+        "train_valid_test_ind",
+        F.when(missing, F.raise_error(F.lit("a history month is missing from the macro table")))
+        .otherwise(features)
+        .alias("features"),
+        last["state"].alias("last_state"),
+    )
+
+
 def basic_examples(examples: DataFrame) -> DataFrame:
     """The columns of examples without step or account ids."""
     return examples.select("loan_id", "train_valid_test_ind", "features", "target", "last_state")
