@@ -76,3 +76,9 @@ SELECT {_PERF_COLUMNS} FROM delivery
 UNION ALL
 SELECT {_PERF_COLUMNS} FROM performance p
 WHERE NOT EXISTS (SELECT 1 FROM delivery d WHERE d.loan_id = p.loan_id AND d.rpt_period = p.rpt_period)"""
+
+RESUME_PERFORMANCE_INGEST_SQL = (
+    "SELECT file_name, line_no, loan_id, rpt_period, del, current_upb FROM ("
+    + INGEST_PERFORMANCE_FILES_SQL
+    + "\n) loaded"
+)
