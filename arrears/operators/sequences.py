@@ -331,3 +331,29 @@ def flatten_padded(padded: DataFrame, keys: list[str], arrays: list[str], length
         F.col("step").cast("int").alias("step"),
         *[F.get(F.col(a), F.col("step")).alias(a.rstrip("s") if a.endswith("s") else a) for a in arrays],
     )
+
+
+def attach_vectors(examples: DataFrame, vectors: DataFrame, features: list[str]) -> DataFrame:
+    """Append the learned vector of each account id to every history step.
+
+    ``vectors`` holds ``(feature, id, vector)``; ``features`` names the
+    dictionary feature of each position of ``account_ids``. All vectors are
+    gathered into one map row (its size is bounded by the dictionaries, and
+    checked) and joined onto every example, so examples are not shuffled. An
+    id without a vector gets zeros of its feature's width.
+    """
+    width = vectors.groupBy("feature").agg(F.max(F.size("vector")).alias("w"))
+    keyed = vectors.select(F.concat_ws(":", "feature", F.col("id").cast("string")).alias("k"), "vector")
+    lookup = keyed.agg(F.map_from_entries(F.collect_list(F.struct("k", "vector"))).alias("__vectors")).crossJoin(
+        width.agg(F.map_from_entries(F.collect_list(F.struct("feature", "w"))).alias("__widths"))
+    )
+    joined = examples.crossJoin(broadcast_if_small(lookup, max_rows=1))
+    parts = []
+    for pos, feature in enumerate(features):
+        key = F.concat(F.lit(f"{feature}:"), F.get(F.col("account_ids"), pos).cast("string"))
+        zeros = F.array_repeat(F.lit(0.0), F.coalesce(F.element_at("__widths", F.lit(feature)), F.lit(0)))
+        parts.append(F.coalesce(F.try_element_at("__vectors", key), zeros))
+    account = F.concat(*parts)
+    return joined.withColumn("features", F.transform("features", lambda f: F.concat(f, account))).drop(
+        "__vectors", "__widths"
+    )

@@ -208,3 +208,15 @@ def roll_forward_forecast(spark: SparkSession, base: str, feedback: str = "soft"
     table = transitions.roll_forward_table(matrix, k=9, horizon=12, feedback=feedback)
     return transitions.roll_forward(loans.where(F.col("train_valid_test_ind") == TEST), table)
 
+
+
+def attach_category_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Indexed examples with the fitted account-category vectors appended to every history step."""
+    from arrears.operators.encoding import ACCOUNT_CATEGORIES
+
+    examples = sequences.indexed_examples(stages.examples(spark, base, "indexed", 19))
+    vectors = category_vectors(spark, base)
+    features = [feature for feature, _ in ACCOUNT_CATEGORIES]
+    return sequences.attach_vectors(examples, vectors, features).select(
+        "loan_id", "train_valid_test_ind", "features", "step_ids", "account_ids", "target", "last_state"
+    )

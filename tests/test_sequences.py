@@ -104,3 +104,15 @@ def test_history_summary_ignores_later_rows(spark, small):
     before = sequences.summarize_history(panel).where(F.col("yyyymm") <= cut)
     after = sequences.summarize_history(changed).where(F.col("yyyymm") <= cut)
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+
+
+def test_account_vectors_are_appended_to_every_step(spark):
+    examples = spark.createDataFrame(
+        [(1, [[1.0], [2.0]], [1, 5])], "loan_id long, features array<array<double>>, account_ids array<int>"
+    )
+    vectors = spark.createDataFrame(
+        [("state", 1, [0.5, 0.25]), ("purpose", 2, [0.7])], "feature string, id int, vector array<double>"
+    )
+    out = sequences.attach_vectors(examples, vectors, ["state", "purpose"]).first()
+    # Purpose id 5 has no vector, so it adds zeros of the purpose width.
+    assert out.features == [[1.0, 0.5, 0.25, 0.0], [2.0, 0.5, 0.25, 0.0]]
