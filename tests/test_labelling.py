@@ -50,3 +50,17 @@ def test_split_uniform_is_the_documented_hash(spark, small):
 
     r = row.select(key_uniform(F.col("loan_id"), 42).alias("r")).first().r
     assert r == 215862347 / 2**32
+
+
+def test_dictionary_files_round_trip(spark, small):
+    from arrears.operators.encoding import dictionary
+    from arrears.plans import stages
+    from arrears.session import table_path
+    from arrears.sources.dictionaries import load_dictionary, write_dictionary
+
+    for feature in ("seller_name", "zip3", "state"):
+        built = dictionary(stages.dictionaries(spark, small), feature)
+        path = table_path(spark, f"dictionary_text_{feature}")
+        write_dictionary(built, path)
+        back = load_dictionary(spark, path)
+        assert sorted(back.collect()) == sorted(built.select("id", "label").collect())
