@@ -155,8 +155,47 @@ def month_features(rows: DataFrame, layout: str, k: int, macros: DataFrame | Non
     )
 
 
-def horizon_examples(
-    shards: DataFrame,
+def macro_lookup(macros: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row holding ``__macros``: a map from ``yyyymm`` to the month's macro values.
+
+    The map has one entry per calendar month (219 for the standard table), so
+    the row is small; it is joined onto loans without shuffling them.
+    """
+    columns = columns or MACRO_COLUMNS
+    entries = macros.select(F.struct(F.col("yyyymm"), F.array(*[F.col(c) for c in columns])).alias("e"))
+    return entries.agg(F.map_from_entries(F.collect_list("e")).alias("__macros"))
+
+
+def _step_state(s: Column, k: int) -> Column:
+    return clip_state(s["dlq_adj"], k).cast("int")
+
+
+def _step_feature(s: Column, layout: str, k: int) -> Column:
+    state = _step_state(s, k)
+    base3_s = F.array(s["age"].cast("double"), s["int_rate"].cast("double"), s["current_upb_norm"].cast("double"))
+    base6_s = F.array(
+        s["dlq_adj"].cast("double"),
+        s["age"].cast("double"),
+        s["int_rate"].cast("double"),
+        s["current_upb_norm"].cast("double"),
+        s["msa_id"].cast("double"),
+        s["servicer_id"].cast("double"),
+    )
+    if layout == "basic":
+        return F.concat(one_hot(state, k), base3_s)
+    if layout == "indexed":
+        return F.concat(base6_s, one_hot(state, k))
+    return F.concat(base6_s, F.try_element_at(F.col("__macros"), s["yyyymm"]), one_hot(state, k))
+
+
+def _step_ids(s: Column) -> Column:
+    ym = s["yyyymm"]
+    index = ((F.floor(ym / 100) - 2000) * 12 + ym % 100 - 1).cast("int")
+    return F.array(index, s["msa_id"].cast("int"), s["servicer_id"].cast("int"))
+
+
+def examples_from_packed(
+    packed: DataFrame,
     accounts: DataFrame,
     layout: str = "indexed",
     k: int = 19,
@@ -164,25 +203,27 @@ def horizon_examples(
     future_macros: bool = False,
     horizon: int = HORIZON,
     history: int = HISTORY,
-    months_after_default: int = 11,
 ) -> DataFrame:
-    """Training examples: history features, step ids, account ids, ``horizon`` target states.
+    """Training examples from packed sequences: history features, step ids, account ids, target states.
 
-    Takes the truncated months of loans with at least ``history + horizon`` of
-    them. A history month (or, with ``future_macros``, a target month) missing
-    from the macro table raises an error instead of being skipped.
+    Every layout is computed with array functions over the loan's packed
+    months, so all layouts share the one shuffle that packed the panel. A
+    history month (or, with ``future_macros``, a target month) missing from
+    the macro table raises an error instead of being skipped.
     """
-    rows = month_features(truncate_after_default(shards, months_after_default), layout, k, macros)
-    packed = rows.groupBy("loan_id").agg(
-        F.min("train_valid_test_ind").cast("int").alias("train_valid_test_ind"),
-        F.sort_array(F.collect_list(F.struct("yyyymm", "state", "feature", "ids", "macro"))).alias("__steps"),
-    ).where(F.size("__steps") >= history + horizon)
-    hist_len = F.size("__steps") - horizon
-    hist = F.slice("__steps", F.lit(1), hist_len)
-    target = F.slice("__steps", hist_len + 1, F.lit(horizon))
-    features = F.transform(hist, lambda s: s["feature"])
+    if layout not in LAYOUTS:
+        raise ValueError(f"unknown layout {layout!r}")
+    if (layout == "macro" or future_macros) and macros is None:
+        raise ValueError("the macro layout needs the macro table")
+    kept = packed.where(F.col("n_steps") >= history + horizon).select("loan_id", "train_valid_test_ind", "n_steps", "steps")
+    if macros is not None:
+        kept = kept.crossJoin(broadcast_if_small(macro_lookup(macros), max_rows=1))
+    hist_len = F.col("n_steps") - horizon
+    hist = F.slice("steps", F.lit(1), hist_len)
+    target = F.slice("steps", hist_len + 1, F.lit(horizon))
+    features = F.transform(hist, lambda s: _step_feature(s, layout, k))
     if layout == "macro":
-        missing = F.exists(hist, lambda s: s["feature"].isNull())
+        missing = F.exists(hist, lambda s: F.try_element_at(F.col("__macros"), s["yyyymm"]).isNull())
         features = F.when(missing, F.raise_error(F.lit("a history month is missing from the macro table"))).otherwise(
             features
         )
@@ -190,26 +231,42 @@ def horizon_examples(
         "loan_id",
         "train_valid_test_ind",
         features.alias("features"),
-        F.transform(hist, lambda s: s["ids"]).alias("step_ids"),
+        F.transform(hist, _step_ids).alias("step_ids"),
     ]
     if future_macros:
-        path = F.transform(target, lambda s: s["macro"])
-        gap = F.exists(target, lambda s: s["macro"].isNull())
+        path = F.transform(target, lambda s: F.try_element_at(F.col("__macros"), s["yyyymm"]))
+        gap = F.exists(path, lambda m: m.isNull())
         out.append(
             F.when(gap, F.raise_error(F.lit("a target month is missing from the macro table"))).otherwise(path).alias(
                 "future_macros"
             )
         )
     out += [
-        F.transform(target, lambda s: s["state"]).alias("target"),
-        F.element_at(hist, -1)["state"].alias("last_state"),
+        F.transform(target, lambda s: _step_state(s, k)).alias("target"),
+        _step_state(F.element_at(hist, -1), k).alias("last_state"),
         F.element_at(hist, -1)["yyyymm"].alias("history_end"),
     ]
-    examples = packed.select(*out)
+    examples = kept.select(*out)
     ids = accounts.select("loan_id", F.array(*[F.col(c).cast("int") for c in ACCOUNT_ID_COLUMNS]).alias("account_ids"))
     return examples.join(ids, "loan_id")
 
 
+def horizon_examples(
+    shards: DataFrame,
+    accounts: DataFrame,
+    layout: str = "indexed",
+    k: int = 19,
+    macros: DataFrame | None = None,
+    future_macros: bool = False,
+    horizon: int = HORIZON,
+    history: int = HISTORY,
+    months_after_default: int = 11,
+) -> DataFrame:
+    """Training examples straight from the shards: packing, then :func:`examples_from_packed`."""
+    packed = pack_sequences(shards, accounts, months_after_default)
+    return examples_from_packed(packed, accounts, layout, k, macros, future_macros, horizon, history)
+
+
 def history_examples(
     shards: DataFrame,
     macros: DataFrame,

@@ -167,8 +167,8 @@ def examples(
     """Training examples of one feature layout and state count, stored partitioned by split."""
 
     def build() -> DataFrame:
-        return sequences.horizon_examples(
-            sequence_shards(spark, base),
+        return sequences.examples_from_packed(
+            packed(spark, base),
             account_matrix(spark, base),
             layout=layout,
             k=k,
