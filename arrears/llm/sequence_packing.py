@@ -13,8 +13,8 @@ separator alone. Repeated rows and ids are packed one by one.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,71 +23,47 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 
+from arrears.llm.word_bpe import byte_letters
 from arrears.session import read_table
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 OPEN_SEQUENCES = 1024
-#: Distinct words whose ids a task remembers.
-MOST_WORDS = 200_000
-#: White space before a space belongs to one token with it, so such texts aren't cut at spaces.
-RUN = re.compile(r"[\s\x85]\x20")
+#: How the vocabulary's own pre-tokenizer cuts texts.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Tokenizer:
-    """Ids of texts as little-endian 32-bit bytes, remembering words between spaces.
-
-    The vocabulary's pattern never joins two words over a single space; the space
-    belongs to the word after it. So a text's ids are its words' ids in a row.
-    """
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer as Model
-
-        self.model = Model.from_file(path)
-        self.model.no_truncation()
-        self.model.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def raw(self, texts: list[str]) -> list[bytes]:
-        found = self.model.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [None if "\0" in t or RUN.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
-        new = list(set().union(*[w for w in words if w]).difference(self.known))
-        self.known.update(zip(new, self.raw(new), strict=True))
-        get = self.known.__getitem__
-        return [
-            b"".join(map(get, w)) if w is not None else self.raw([t])[0]
-            for w, t in zip(words, texts, strict=True)
-        ]
+def read_encoding(path: str) -> Encoding:
+    """The vocabulary of a byte-level tokenizer file, where a token's id is also its merge rank."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    ranks = {
+        bytes(byte_of[letter] for letter in token): number
+        for token, number in spec["model"]["vocab"].items()
+        if token not in specials
+    }
+    return Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=specials)
 
 
 def token_pieces(text: Column, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> Column:
     """Pieces of a tokenized text: array of ``(start, length, ids_crc32)``, in order."""
 
-    def cut(ids: bytes) -> list[tuple[int, int, int]]:
-        total = len(ids) // 4
-        edges = [0, *range(total % size or size, total + 1, size)]
-        return [
-            (a, b - a, zlib.crc32(memoryview(ids)[4 * a : 4 * b])) for a, b in zip(edges, edges[1:], strict=False)
-        ]
+    def cut(ids: np.ndarray) -> list[tuple[int, int, int]]:
+        edges = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
+        return [(a, b - a, zlib.crc32(ids[a:b])) for a, b in zip(edges, edges[1:], strict=False)]
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer(tokenizer_path)
-        end = np.array([SEPARATOR_ID], "<u4").tobytes()
+        encoding = read_encoding(tokenizer_path)
         for batch in batches:
             pieces, ends = [], [0]
-            for start in range(0, len(batch), 500):
-                texts = [t or "" for t in batch.slice(start, 500).to_pylist()]
-                for ids in tokenizer.encode(texts):
-                    pieces += cut(ids + end)
-                    ends.append(len(pieces))
+            for text in batch:
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                pieces += cut(np.append(ids, SEPARATOR_ID).astype("<u4"))
+                ends.append(len(pieces))
             columns = np.array(pieces, np.int64).reshape(-1, 3).T
             rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["start", "length", "ids_crc32"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
