@@ -3,8 +3,9 @@
 The matrix has a row for each distinct set and a column for each n-gram. Two sets of
 Jaccard similarity ``s`` share an n-gram among the first ``(1 - s)`` of either one in any
 fixed order, so only those columns are multiplied, rare n-grams first. In a column
-every set meets one partner, its hub, instead of every other set; sizes that rule a
-link out are discarded, and the others' overlap is counted over whole sets. Sets that
+every set meets one partner, its hub, instead of every other set. Pairs that their
+sizes rule out, in total or by block of columns, are discarded, and the others' overlap
+is counted over whole sets. Sets that
 aren't linked with their hub then meet the rest of their column, unless their
 distances to the hub prove them too far apart. No link is lost, and a group of n near
 copies costs n comparisons rather than n squared.
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.components import components
@@ -29,7 +30,9 @@ from arrears.session import broadcast_if_small, read_table, table_path, write_pa
 NGRAM_WORDS = 5
 LEAST_PERCENT = 80
 #: Documents from which common n-grams are learned; they only order the columns.
-ORDER_SAMPLE = 5000
+ORDER_SAMPLE = 10_000
+#: Blocks of columns in which the n-grams of a set are counted.
+BLOCKS = 256
 COMMON_BIT = np.uint64(1 << 63)
 
 
@@ -61,9 +64,13 @@ def common_ngrams(docs: DataFrame) -> np.ndarray:
 
 
 def incidence(text: Column, common: np.ndarray) -> Column:
-    """``(n, set_id, columns)``: size and hash of a text's set, and the columns it has to be looked up in."""
+    """Facts of a text's set.
 
-    def row(grams: np.ndarray) -> tuple[int, int, np.ndarray]:
+    ``n``, its size; ``set_id``, its hash; ``columns`` that it has to be looked up in;
+    ``blocks``, how many n-grams it has in each block of columns, up to 255.
+    """
+
+    def row(grams: np.ndarray) -> tuple[int, int, np.ndarray, bytes]:
         n = len(grams)
         if len(common) and n:
             place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
@@ -72,17 +79,17 @@ def incidence(text: Column, common: np.ndarray) -> Column:
             order = grams
         needed = -(-n * LEAST_PERCENT // 100)
         total = mixed(grams + np.uint64(n)).sum(dtype=np.uint64)
-        return n, int(total.view(np.int64)), order[: n - needed + 1].view(np.int64)
+        blocks = np.bincount((grams % np.uint64(BLOCKS)).astype(np.int64), minlength=BLOCKS)
+        columns = order[: n - needed + 1].view(np.int64)
+        return n, int(total.view(np.int64)), columns, np.minimum(blocks, 255).astype(np.uint8).tobytes()
 
     def compute(texts: pa.Array) -> pa.Array:
         rows = [row(s) for s in ngram_sets(texts)]
-        n, ids, columns = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(columns, pa.list_(pa.int64()))],
-            ["n", "set_id", "columns"],
-        )
+        kinds = {"n": pa.int64(), "set_id": pa.int64(), "columns": pa.list_(pa.int64()), "blocks": pa.binary()}
+        parts = zip(*rows, strict=True) if rows else [()] * len(kinds)
+        return pa.StructArray.from_arrays([pa.array(p, k) for p, k in zip(parts, kinds.values(), strict=True)], list(kinds))
 
-    return F.arrow_udf(compute, "n long, set_id long, columns array<long>")(text)
+    return F.arrow_udf(compute, "n long, set_id long, columns array<long>, blocks binary")(text)
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -102,6 +109,30 @@ def sizes_allow(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= LEAST_PERCENT * F.greatest(a, b)
 
 
+def blocks_allow(a: Column, n_a: Column, b: Column, n_b: Column) -> Column:
+    """Whether two sets' counts by block leave room for enough common n-grams.
+
+    The counts' differences add up to at most the number of n-grams that only one
+    set has, and alike sets have few of those.
+    """
+
+    def compute(ours: pa.Array, n_ours: pa.Array, theirs: pa.Array, n_theirs: pa.Array) -> pa.Array:
+        counts = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BLOCKS) for x in (ours, theirs)]
+        unlike = np.abs(counts[0].astype(np.int16) - counts[1]).sum(axis=1, dtype=np.int64)
+        sizes = n_ours.to_numpy() + n_theirs.to_numpy()
+        return pa.array((100 + LEAST_PERCENT) * unlike <= (100 - LEAST_PERCENT) * sizes)
+
+    return F.arrow_udf(compute, "boolean")(a, n_a, b, n_b)
+
+
+def plausible(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of documents that their sets' counts by block don't rule out."""
+    ours = rows.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("blocks").alias("ours"))
+    theirs = rows.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("blocks").alias("theirs"))
+    both = pairs.join(ours, "a").join(theirs, "b")
+    return both.where(blocks_allow(both["ours"], both["n_a"], both["theirs"], both["n_b"])).select("a", "b").distinct()
+
+
 def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """``pairs`` (a, b) of documents with their Jaccard ``distance`` and whether they are ``linked``."""
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), 1_000_000)
@@ -115,20 +146,19 @@ def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return counted.select("a", "b", (1 - F.col("n.shared") / F.col("n.total")).alias("distance"), linked.alias("linked"))
 
 
-def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
+def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between the first documents of distinct sets that connect all sets that are alike."""
     spark = docs.sparkSession
     keep = lambda frame, name: write_parquet(frame, table_path(spark, name))
     entries = sets.select("doc_id", "n", F.explode("columns").alias("gram"))
-    hub = F.min(F.struct("doc_id", "n"))
-    by_gram = entries.groupBy("gram").agg(hub.alias("hub"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    columns = keep(
-        entries.join(by_gram, "gram").select("gram", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n")),
-        "shared-columns",
-    )
+    column = Window.partitionBy("gram")
+    hubs = entries.withColumns({"hub": F.min(F.struct("doc_id", "n")).over(column), "sets": F.count("gram").over(column)})
+    columns = hubs.where("sets > 1").select("gram", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"))
+    columns = keep(columns, "shared-columns")
     others = columns.where("doc_id != hub")
     fitting = others.where(sizes_allow(F.col("n"), F.col("hub_n")))
     first = keep(fitting.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
+    first = keep(plausible(first, rows), "plausible-hub-pairs")
     met = keep(compared(first, docs), "hub-distances")
 
     placed = others.join(met, (others["doc_id"] == met["a"]) & (others["hub"] == met["b"]), "left").select(
@@ -144,6 +174,7 @@ def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         (F.col("linked") | (F.col("a") < F.col("b"))) & sizes_allow(F.col("n_a"), F.col("n_b")) & near
     )
     second = keep(second.select("a", "b").distinct(), "other-pairs")
+    second = keep(plausible(second, rows), "plausible-other-pairs")
     return met.union(compared(second, docs)).where("linked").select("a", "b")
 
 
@@ -157,7 +188,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = own_set.groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.any_value("columns").alias("columns")
     )
-    groups = components(links(docs, sets))
+    groups = components(links(docs, rows, sets))
     firsts = own_set.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(groups, F.col("first") == F.col("node"), "left")
     named = firsts.select("set_id", F.coalesce("component", "first").alias("component"))
     # the empty set is no group, and all of its documents would meet in one task
