@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ LEAST_PERCENT = 80
 ORDER_SAMPLE = 10_000
 #: Blocks of columns in which the n-grams of a set are counted.
 BLOCKS = 256
+#: Columns with more sets than this are multiplied in numpy, in cells of so many sets either way.
+SMALL_COLUMN, CELL_SETS = 32, 2000
 COMMON_BIT = np.uint64(1 << 63)
 
 
@@ -109,6 +112,15 @@ def sizes_allow(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= LEAST_PERCENT * F.greatest(a, b)
 
 
+def block_counts(blocks: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks.to_pylist()), np.uint8).reshape(-1, BLOCKS).astype(np.int16)
+
+
+def room_for_link(ours: np.ndarray, theirs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    unlike = np.abs(ours - theirs).sum(axis=-1, dtype=np.int64)
+    return (100 + LEAST_PERCENT) * unlike <= (100 - LEAST_PERCENT) * sizes
+
+
 def blocks_allow(a: Column, n_a: Column, b: Column, n_b: Column) -> Column:
     """Whether two sets' counts by block leave room for enough common n-grams.
 
@@ -117,10 +129,8 @@ def blocks_allow(a: Column, n_a: Column, b: Column, n_b: Column) -> Column:
     """
 
     def compute(ours: pa.Array, n_ours: pa.Array, theirs: pa.Array, n_theirs: pa.Array) -> pa.Array:
-        counts = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, BLOCKS) for x in (ours, theirs)]
-        unlike = np.abs(counts[0].astype(np.int16) - counts[1]).sum(axis=1, dtype=np.int64)
         sizes = n_ours.to_numpy() + n_theirs.to_numpy()
-        return pa.array((100 + LEAST_PERCENT) * unlike <= (100 - LEAST_PERCENT) * sizes)
+        return pa.array(room_for_link(block_counts(ours), block_counts(theirs), sizes))
 
     return F.arrow_udf(compute, "boolean")(a, n_a, b, n_b)
 
@@ -133,6 +143,35 @@ def plausible(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return both.where(blocks_allow(both["ours"], both["n_a"], both["theirs"], both["n_b"])).select("a", "b").distinct()
 
 
+def multiplied(columns: DataFrame, rows: DataFrame) -> DataFrame:
+    """Plausible pairs (a, b) within large columns (gram, doc_id, linked, far, sets), where a isn't ``linked`` with the hub.
+
+    A column is cut into cells of bounded size, each of which is one group. Only the
+    few pairs that may be alike leave a cell.
+    """
+    facts = columns.drop("n").join(rows.select("doc_id", "n", "blocks"), "doc_id")
+    down, across = F.ceil(F.col("far") / CELL_SETS), F.ceil(F.col("sets") / CELL_SETS)
+    place = F.xxhash64("doc_id")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    ours = facts.where("not linked").withColumn("i", F.pmod(place, down)).withColumn("j", every(across))
+    theirs = facts.withColumn("j", F.pmod(place, across)).withColumn("i", every(down))
+
+    def multiply(cell: pa.Table) -> pa.Table:
+        a, b = cell.filter(cell["ours"]), cell.filter(pc.invert(cell["ours"]))
+        pairs = [np.zeros((0, 2), np.int64)]
+        if len(a) and len(b):
+            ids, linked = b["doc_id"].to_numpy(), b["linked"].to_numpy()
+            sizes, counts = b["n"].to_numpy(), block_counts(b["blocks"])
+            for name, n, blocks in zip(a["doc_id"].to_pylist(), a["n"].to_pylist(), block_counts(a["blocks"]), strict=True):
+                fit = room_for_link(blocks, counts, sizes + n) & (linked | (ids > name))
+                pairs.append(np.stack([np.full(fit.sum(), name), ids[fit]], axis=1))
+        found = np.concatenate(pairs)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    dealt = ours.withColumn("ours", F.lit(True)).unionByName(theirs.withColumn("ours", F.lit(False)))
+    return dealt.groupBy("gram", "i", "j").applyInArrow(multiply, "a long, b long")
+
+
 def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """``pairs`` (a, b) of documents with their Jaccard ``distance`` and whether they are ``linked``."""
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), 1_000_000)
@@ -164,17 +203,27 @@ def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     placed = others.join(met, (others["doc_id"] == met["a"]) & (others["hub"] == met["b"]), "left").select(
         "gram", "doc_id", "n", "distance", F.coalesce("linked", F.lit(False)).alias("linked")
     )
-    far = placed.where("not linked").select(
+    # a text that many documents quote fills many columns with the same sets: one of those is enough
+    filled = placed.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("sets"),
+        F.count_if(~F.col("linked")).alias("far"),
+        F.sum(F.xxhash64("doc_id", "linked").cast("decimal(38,0)")).alias("members"),
+    )
+    one = filled.where("far > 0 and sets > 1").groupBy("sets", "far", "members").agg(F.min("gram").alias("gram"))
+    left = keep(placed.join(one.drop("members"), "gram"), "columns-left")
+    small = left.where(F.col("sets") <= SMALL_COLUMN)
+    far = small.where("not linked").select(
         "gram", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("distance").alias("d_a")
     )
-    rest = placed.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("distance").alias("d_b"), "linked")
+    rest = small.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("distance").alias("d_b"), "linked")
     reach = 1 - LEAST_PERCENT / 100 + 1e-9
     near = F.coalesce(F.abs(F.col("d_a") - F.col("d_b")) <= reach, F.lit(True))
     second = far.join(rest, "gram").where(
         (F.col("linked") | (F.col("a") < F.col("b"))) & sizes_allow(F.col("n_a"), F.col("n_b")) & near
     )
-    second = keep(second.select("a", "b").distinct(), "other-pairs")
-    second = keep(plausible(second, rows), "plausible-other-pairs")
+    second = plausible(keep(second.select("a", "b").distinct(), "other-pairs"), rows)
+    large = multiplied(left.where(F.col("sets") > SMALL_COLUMN), rows)
+    second = keep(second.union(large).distinct(), "plausible-other-pairs")
     return met.union(compared(second, docs)).where("linked").select("a", "b")
 
 
