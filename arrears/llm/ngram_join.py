@@ -18,6 +18,8 @@ for the other. Rows with a null id are left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,12 +37,19 @@ ORDER_SAMPLE = 10_000
 #: Blocks of columns in which the n-grams of a set are counted.
 BLOCKS = 256
 #: Columns with more sets than this are multiplied in numpy, in cells of so many sets either way.
-SMALL_COLUMN, CELL_SETS = 32, 2000
+SMALL_COLUMN, CELL_SETS = 12, 2000
+#: Texts whose words are hashed together, which bounds a task's memory.
+SLICE_TEXTS = 500
 COMMON_BIT = np.uint64(1 << 63)
 
 
-def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
+def ngram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Sorted distinct n-gram hashes of each text, all below 2**63."""
+    for start in range(0, len(texts), SLICE_TEXTS):
+        yield from ngram_sets_of_slice(texts.slice(start, SLICE_TEXTS))
+
+
+def ngram_sets_of_slice(texts: pa.Array) -> list[np.ndarray]:
     words, ends = hash_words(texts, BLANK_SEPARATED)
     grams = hash_windows(words, NGRAM_WORDS) >> np.uint64(1)
     sets, start = [], 0
@@ -99,9 +108,9 @@ def distance(a: Column, b: Column) -> Column:
     """Jaccard distance of two texts' n-gram sets, as ``(shared, total)`` n-grams."""
 
     def compute(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        pairs = list(zip(ngram_sets(ours), ngram_sets(theirs), strict=True))
-        shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs], np.int64)
-        sizes = np.array([len(x) + len(y) for x, y in pairs], np.int64)
+        pairs = zip(ngram_sets(ours), ngram_sets(theirs), strict=True)
+        counts = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in pairs]
+        shared, sizes = np.array(counts, np.int64).reshape(-1, 2).T
         return pa.StructArray.from_arrays([pa.array(shared), pa.array(sizes - shared)], ["shared", "total"])
 
     return F.arrow_udf(compute, "shared long, total long")(a, b)
