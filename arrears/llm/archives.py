@@ -81,9 +81,9 @@ def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
         while stream.readline():
             fields = {}
-            while (line := stream.readline().rstrip()):
-                key, _, value = line.decode().partition(": ")
-                fields[key] = value
+            while line := stream.readline().rstrip():
+                key, _, value = line.decode().partition(":")
+                fields[key] = value.strip()
             yield fields, stream.read(int(fields["Content-Length"]))
             stream.read(len(RECORD_END))
 
