@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.operators import encoding, labels, macros, panel, sampling, sequences
-from arrears.session import read_table, stage
+from arrears.session import input_version, read_table, stage
 from arrears.sources import exports
 
 
 def source_key(base: str) -> str:
-    """Normalized input folder used in stage keys."""
-    return base.rstrip("/")
+    """Input folder and the version of its files, so that new deliveries are seen by later jobs."""
+    return f"{base.rstrip('/')}@{input_version(SparkSession.active(), base)}"
 
 
 def accounts(spark: SparkSession, base: str) -> DataFrame:

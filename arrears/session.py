@@ -21,10 +21,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _LOCK = threading.RLock()
 _RUN_DIRS: dict[str, str] = {}
-_STAGES: dict[tuple, tuple[str, list[str]]] = {}
+_STAGES: dict[tuple, tuple[str, StructType]] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -62,9 +63,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def input_version(spark: SparkSession, base: str) -> str:
+    """A digest of the names, sizes and times of all files below an input folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "-".join(str(x) for x in files.agg(F.count("path"), F.sum(each)).first())
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new folder and return the table read back from it.
 
+    The known schema is used, so a table without rows can be read back too.
     Reading back cuts the lineage: later stages restart from the written files
     when an executor is lost, instead of recomputing the whole plan.
     """
@@ -72,7 +81,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage(
@@ -93,16 +102,15 @@ def stage(
     with _LOCK:
         hit = _STAGES.get(full_key)
     if hit is not None:
-        path, columns = hit
-        return spark.read.parquet(path).select(*columns)
+        path, schema = hit
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     digest = hashlib.sha1(repr(full_key).encode()).hexdigest()[:10]
     path = f"{run_dir(spark)}/stages/{name}-{digest}-{uuid.uuid4().hex[:6]}"
     frame = build()
-    columns = frame.columns
     df = write_parquet(frame, path, partition_by)
     with _LOCK:
-        _STAGES[full_key] = (path, columns)
-    return df.select(*columns)
+        _STAGES[full_key] = (path, frame.schema)
+    return df.select(*frame.columns)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:

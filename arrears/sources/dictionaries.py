@@ -10,7 +10,8 @@ DICTIONARY_SCHEMA = "id int, label string"
 
 def write_dictionary(dictionary: DataFrame, path: str) -> None:
     """Write ``(id, label)`` rows as pipe-delimited text without a header."""
-    dictionary.select("id", "label").write.mode("errorifexists").option("sep", "|").csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    dictionary.select("id", "label").write.mode("errorifexists").options(sep="|", **spaces).csv(path)
 
 
 def load_dictionary(spark: SparkSession, path: str) -> DataFrame:

@@ -31,9 +31,9 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_tables(spark, odd, job, sql):
-    assert_matches(job(spark, odd), odd, sql) > 0
+    assert assert_matches(job(spark, odd), odd, sql) > 0
 
 
 @pytest.mark.parametrize("job,sql", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
 def test_matches_reference_sql_on_medium_tables(spark, medium, job, sql):
-    assert_matches(job(spark, medium), medium, sql) > 0
+    assert assert_matches(job(spark, medium), medium, sql) > 0

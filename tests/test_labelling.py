@@ -21,12 +21,12 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_tables(spark, odd, job, sql):
-    assert_matches(job(spark, odd), odd, sql) > 0
+    assert assert_matches(job(spark, odd), odd, sql) > 0
 
 
 @pytest.mark.parametrize("job,sql", CASES[:2], ids=[c[0].__name__ for c in CASES[:2]])
 def test_matches_reference_sql_on_small_tables(spark, small, job, sql):
-    assert_matches(job(spark, small), small, sql) > 0
+    assert assert_matches(job(spark, small), small, sql) > 0
 
 
 PANEL_CASES = [
@@ -40,7 +40,7 @@ PANEL_CASES = [
 
 @pytest.mark.parametrize("job,sql", PANEL_CASES, ids=[c[0].__name__ for c in PANEL_CASES])
 def test_model_panel_matches_reference_sql(spark, odd, job, sql):
-    assert_matches(job(spark, odd), odd, sql) > 0
+    assert assert_matches(job(spark, odd), odd, sql) > 0
 
 
 def test_split_uniform_is_the_documented_hash(spark, small):
