@@ -1,19 +1,19 @@
-"""Fitted models saved under the run folder, fitted once per session and key."""
+"""Fitted models saved under the shared folder: fitted once per input and settings, then loaded.
+
+A model's folder is named for its inputs and settings, so a later session finds
+the model that an earlier one saved.
+"""
 
 from __future__ import annotations
 
-import hashlib
-import threading
 import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from arrears.session import run_dir
-
-_LOCK = threading.RLock()
-_SAVED: dict[tuple, str] = {}
+from arrears.session import job_dir, run_dir
+from arrears.sources.commits import CommitLog
 
 
 def model_path(spark: SparkSession, name: str) -> str:
@@ -22,16 +22,18 @@ def model_path(spark: SparkSession, name: str) -> str:
 
 
 def fitted(spark: SparkSession, name: str, key: tuple, fit: Callable[[], PipelineModel]) -> tuple[PipelineModel, str]:
-    """The model for ``key``: fitted and saved on first use, loaded from its folder afterwards."""
-    full = (spark.sparkContext.applicationId, name) + tuple(key)
-    with _LOCK:
-        path = _SAVED.get(full)
+    """The model for ``key`` and its folder: fitted and saved on first use, loaded afterwards.
+
+    ``key`` names everything the fit depends on: input, settings and, if the
+    model's own columns change, a version of them.
+    """
+    folder = job_dir(spark, f"model-{name}", key)
+    log = CommitLog(spark, folder)
+    path = log.place(name)
     if path is not None:
         return PipelineModel.load(path), path
     model = fit()
-    digest = hashlib.sha1(repr(full).encode()).hexdigest()[:10]
-    path = f"{run_dir(spark)}/models/{name}-{digest}-{uuid.uuid4().hex[:6]}"
+    path = f"{folder}/saved-{uuid.uuid4().hex}"
     model.save(path)
-    with _LOCK:
-        _SAVED[full] = path
+    log.add([(name, path, 0)])
     return model, path

@@ -4,6 +4,8 @@ Ranking metrics are built on a score ladder: rows are first reduced to one row
 per group and distinct score (so ties enter together and a heavily repeated
 score is one row), then cumulative counts from the highest score down are
 computed with bucketed running sums, never with one window over a whole group.
+Buckets are cut at quantiles of the distinct scores, so scores that crowd near
+zero are spread like any others.
 """
 
 from __future__ import annotations
@@ -12,9 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions import floored_log
-from arrears.operators.ranking import DEFAULT_BUCKETS, running_sums, unit_bucket
+from arrears.operators.ranking import running_sums
 from arrears.session import broadcast_if_small
 
+# Ranges of about equally many distinct scores over which running counts are spread.
+SCORE_BUCKETS = 128
+
 # Current-state segments reported separately, besides 'all'.
 STATE_SEGMENTS = list(range(7))
 
@@ -35,7 +40,7 @@ def score_ladder(
     group_cols: list[str],
     score: Column,
     positive: Column,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = SCORE_BUCKETS,
 ) -> DataFrame:
     """Per group and distinct score: ``pos``, ``neg``, counts at or above it and group totals.
 
@@ -46,13 +51,16 @@ def score_ladder(
         F.count(F.when(positive, 1)).cast("bigint").alias("pos"),
         F.count(F.when(~positive | positive.isNull(), 1)).cast("bigint").alias("neg"),
     )
+    cuts = per_score.agg(
+        F.percentile_approx("score", [i / buckets for i in range(1, buckets)], 20 * buckets).alias("__cuts")
+    )
     ladder = running_sums(
-        per_score,
+        per_score.crossJoin(F.broadcast(cuts)),
         group_cols,
         [F.col("score").desc()],
-        unit_bucket(F.col("score"), buckets, descending=True),
+        F.size(F.filter("__cuts", lambda cut: cut > F.col("score"))),
         ["pos", "neg"],
-    )
+    ).drop("__cuts")
     totals = per_score.groupBy(*group_cols).agg(
         F.sum("pos").cast("bigint").alias("P"), F.sum("neg").cast("bigint").alias("N")
     )

@@ -86,7 +86,8 @@ def category_vectors(spark: SparkSession, base: str, ratio: float = 0.0) -> Data
     """The fitted account-category weights per id seen in training, joined to the dictionary label by id."""
     model = account_pd_model(spark, base, ratio)
     weights = monthly_pd.category_weights(spark, model)
-    seen = monthly_pd.seen_ids(_account_train(spark, base, ratio))
+    accounts = stages.account_matrix(spark, base).join(_train_loans(spark, base, ratio), "loan_id", "left_semi")
+    seen = monthly_pd.seen_ids(accounts)
     labels = stages.dictionaries(spark, base).select("feature", F.col("id").cast("int").alias("id"), "label")
     return (
         seen.join(weights, ["feature", "id"])

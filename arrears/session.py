@@ -7,7 +7,9 @@ folder there. In local mode, when the setting is missing, a temporary folder is
 created and set, which is what tests and notebooks need.
 
 Each Python process gets its own run folder below the shared folder, so a job
-never overwrites or deletes a path it did not create in the same run.
+never overwrites or deletes a path it did not create in the same run. Work that a
+later process continues (loads, streams, checkpoints, saved models) lies in a job
+folder instead, named for the job and its input.
 """
 
 from __future__ import annotations
@@ -53,6 +55,11 @@ def run_dir(spark: SparkSession) -> str:
         return _RUN_DIRS[app]
 
 
+def job_dir(spark: SparkSession, job: str, key: tuple) -> str:
+    """The folder of one job over one input, the same in every process that shares ``spark.checkpoint.dir``."""
+    return f"{shared_dir(spark)}/arrears-jobs/{job}-{hashlib.sha1(repr(key).encode()).hexdigest()[:16]}"
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for a table written by a job."""
     return f"{run_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:8]}"
