@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions import floored_log
-from arrears.operators.ranking import running_sums
+from arrears.operators.ranking import ranked_sums
 from arrears.session import broadcast_if_small
 
-# Ranges of about equally many distinct scores over which running counts are spread.
-SCORE_BUCKETS = 128
-
 # Current-state segments reported separately, besides 'all'.
 STATE_SEGMENTS = list(range(7))
 
@@ -40,7 +37,6 @@ def score_ladder(
     group_cols: list[str],
     score: Column,
     positive: Column,
-    buckets: int = SCORE_BUCKETS,
 ) -> DataFrame:
     """Per group and distinct score: ``pos``, ``neg``, counts at or above it and group totals.
 
@@ -51,16 +47,7 @@ def score_ladder(
         F.count(F.when(positive, 1)).cast("bigint").alias("pos"),
         F.count(F.when(~positive | positive.isNull(), 1)).cast("bigint").alias("neg"),
     )
-    cuts = per_score.agg(
-        F.percentile_approx("score", [i / buckets for i in range(1, buckets)], 20 * buckets).alias("__cuts")
-    )
-    ladder = running_sums(
-        per_score.crossJoin(F.broadcast(cuts)),
-        group_cols,
-        [F.col("score").desc()],
-        F.size(F.filter("__cuts", lambda cut: cut > F.col("score"))),
-        ["pos", "neg"],
-    ).drop("__cuts")
+    ladder = ranked_sums(per_score, group_cols, "score", ["pos", "neg"], descending=True)
     totals = per_score.groupBy(*group_cols).agg(
         F.sum("pos").cast("bigint").alias("P"), F.sum("neg").cast("bigint").alias("N")
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from arrears.session import broadcast_if_small
 
 DEFAULT_BUCKETS = 1024
+# Ranges of about equally many distinct values over which running sums along them are spread.
+VALUE_RANGES = 128
 
 
 def running_sums(
@@ -47,6 +49,28 @@ def running_sums(
     return joined.drop("__bucket", *[f"__o_{v}" for v in values])
 
 
+def ranked_sums(
+    df: DataFrame,
+    group_cols: list[str],
+    by: str,
+    values: list[str],
+    descending: bool = False,
+    inclusive: bool = True,
+    ranges: int = VALUE_RANGES,
+) -> DataFrame:
+    """Add ``cum_<value>``: running sums along the number ``by``, however its values are spread.
+
+    Buckets are cut at quantiles of the rows given, so values crowded in a
+    narrow range are spread over as many tasks as any others.
+    """
+    cuts = df.agg(F.percentile_approx(by, [i / ranges for i in range(1, ranges)], 20 * ranges).alias("__cuts"))
+    value = F.col(by)
+    passed = F.size(F.filter("__cuts", (lambda cut: cut > value) if descending else (lambda cut: cut < value)))
+    order = value.desc() if descending else value.asc()
+    cut_up = df.crossJoin(F.broadcast(cuts))
+    return running_sums(cut_up, group_cols, [order], passed, values, inclusive=inclusive).drop("__cuts")
+
+
 def unit_bucket(u: Column, buckets: int = DEFAULT_BUCKETS, descending: bool = False) -> Column:
     """Bucket of a number in [0, 1]; values outside are clamped into the end buckets."""
     x = (F.lit(1.0) - u) if descending else u

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the ingest jobs return, generated from the layouts."""
 
+from arrears.plans.labelling_sql import BUILD_DICTIONARIES_SQL
 from arrears.sources.raw_files import ACQUISITION, PERFORMANCE, Layout
 
 
@@ -82,3 +83,18 @@ RESUME_PERFORMANCE_INGEST_SQL = (
     + INGEST_PERFORMANCE_FILES_SQL
     + "\n) loaded"
 )
+
+LOAD_DICTIONARY_FILES_SQL = "WITH built AS (" + BUILD_DICTIONARIES_SQL + """),
+split AS (
+  SELECT left(file_name, length(file_name) - 4) AS feature, line_no, string_split(line, '|') AS parts
+  FROM dictionary_lines WHERE file_name LIKE '%.csv'
+),
+good AS (
+  SELECT feature, line_no, parts[2] AS label, TRY_CAST(parts[1] AS INTEGER) AS file_id
+  FROM split
+  WHERE len(parts) = 2 AND regexp_full_match(parts[1], '[0-9]+') AND TRY_CAST(parts[1] AS INTEGER) IS NOT NULL
+)
+SELECT feature, line_no, label, file_id, id AS built_id,
+  CASE WHEN file_id IS NULL THEN 'not_in_file' WHEN id IS NULL THEN 'not_built'
+    WHEN file_id = id THEN 'match' ELSE 'other_id' END AS status
+FROM good FULL JOIN built USING (feature, label)"""

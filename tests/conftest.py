@@ -13,6 +13,7 @@ TABLES = [
     "performance",
     "acq_lines",
     "perf_lines",
+    "dictionary_lines",
     "macro_observations",
     "macro_scenarios",
     "monthly_scores",
