@@ -8,7 +8,7 @@ the run folder; a job that applies a model loads the saved one.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrears.functions import tail_mass
@@ -186,18 +186,43 @@ def _scenario_shards(spark: SparkSession, base: str) -> DataFrame:
     return stages.sequence_shards(spark, base).join(loans, "loan_id", "left_semi")
 
 
+def _transition_rows(spark: SparkSession, base: str) -> DataFrame:
+    return transitions.transition_rows(_scenario_shards(spark, base), stages.macro_table(spark, base))
+
+
+def transition_model(spark: SparkSession, base: str, ratio: float = 1.0) -> PipelineModel:
+    """The month-to-month transition model, fitted once per input."""
+    def fit() -> PipelineModel:
+        train = _transition_rows(spark, base).where(F.col("train_valid_test_ind") == TRAIN)
+        return transitions.fit_transitions(train.join(_train_loans(spark, base, ratio), "loan_id", "left_semi"))
+
+    return registry.fitted(spark, "transitions", (stages.source_key(base), ratio), fit)[0]
+
+
 def fit_transition_model(spark: SparkSession, base: str, ratio: float = 1.0) -> DataFrame:
     """Next month's state from the earlier state, the history so far and the later month's macros."""
-    rows = transitions.transition_rows(_scenario_shards(spark, base), stages.macro_table(spark, base))
+    test = _transition_rows(spark, base).where(F.col("train_valid_test_ind") == TEST)
+    return transitions.score_transitions(transition_model(spark, base, ratio), test)
 
-    def fit() -> PipelineModel:
-        train = rows.where(F.col("train_valid_test_ind") == TRAIN).join(
-            _train_loans(spark, base, ratio), "loan_id", "left_semi"
-        )
-        return transitions.fit_transitions(train)
 
-    model = registry.fitted(spark, "transition_model", (stages.source_key(base), ratio), fit)[0]
-    return transitions.score_transitions(model, rows.where(F.col("train_valid_test_ind") == TEST))
+def roll_forward_fitted_transitions(spark: SparkSession, base: str, macro_path: list[list[float]] | None = None) -> DataFrame:
+    """The transition model chained 12 months ahead for every test loan, with soft and hard feedback.
+
+    ``macro_path`` gives the standardized macro values of the 12 months for all
+    loans; by default each loan's own months are used.
+    """
+    test = scenario_examples(spark, base).where(F.col("train_valid_test_ind") == TEST)
+    path = F.col("future_macros") if macro_path is None else F.lit(macro_path)
+    loans = test.select("loan_id", "last_state", "target", path.alias("path"))
+    # The first forecast month's pair holds the history as at the last known month.
+    latest = Window.partitionBy("loan_id").orderBy(F.col("yyyymm").desc())
+    pairs = _transition_rows(spark, base).where(F.col("train_valid_test_ind") == TEST)
+    first = pairs.withColumn("from_end", F.row_number().over(latest)).where(F.col("from_end") == 12)
+    starts = first.select("loan_id", *transitions.HISTORY_INPUTS).join(loans, "loan_id")
+    chained = transitions.roll_forward_fitted(transition_model(spark, base), starts)
+    return chained.join(loans.select("loan_id", "target", "last_state"), "loan_id").select(
+        "loan_id", "feedback", "horizon", "probs", F.get("target", F.col("horizon") - 1).cast("int").alias("target"), "last_state"
+    )
 
 
 def roll_forward_forecast(spark: SparkSession, base: str, feedback: str = "soft") -> DataFrame:

@@ -166,3 +166,20 @@ def test_transition_model_beats_transition_frequencies(spark, medium):
 
     got, want = loss(scored), loss(bench)
     assert math.isfinite(got) and got < want
+
+
+def test_fitted_transitions_follow_history_and_the_macro_path(spark, medium):
+    rolled = model_jobs.roll_forward_fitted_transitions(spark, medium).toPandas()
+    loans = model_jobs.scenario_examples(spark, medium).where("train_valid_test_ind = 2").count()
+    assert len(rolled) == loans * 2 * 12
+    assert all(abs(sum(p) - 1) < 1e-9 and len(p) == 9 for p in rolled["probs"])
+    at = {(r.loan_id, r.feedback, r.horizon): r for r in rolled.itertuples()}
+    ids = set(rolled["loan_id"])
+    assert all(list(at[i, "soft", 1].probs) == pytest.approx(list(at[i, "hard", 1].probs)) for i in ids)
+    # Delinquent loans in the same state differ by their history.
+    late = [at[i, "soft", 1] for i in ids if at[i, "soft", 1].last_state > 0]
+    same = [tuple(r.probs) for r in late if r.last_state == late[0].last_state]
+    assert len(same) < 2 or len(set(same)) > 1
+    harsh = model_jobs.roll_forward_fitted_transitions(spark, medium, macro_path=[[2.0] * 14] * 12).toPandas()
+    other = {(r.loan_id, r.feedback, r.horizon): r for r in harsh.itertuples()}
+    assert any(abs(at[k].probs[0] - other[k].probs[0]) > 1e-4 for k in at)
