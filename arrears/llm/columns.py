@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: A run of the characters that separate words: space, tab and the line breaks.
@@ -41,3 +42,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def words_of(text: Column) -> Column:
     """Words between blanks; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
+
+
+@contextmanager
+def texts_per_batch(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Jobs that run meanwhile hand Python workers at most ``rows`` rows at a time.
+
+    Spark's default of 10,000 suits rows of numbers. As many whole texts take tens of
+    megabytes several times over, in the executor and in its worker.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

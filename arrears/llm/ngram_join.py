@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arrears.llm.columns import texts_per_batch
 from arrears.llm.components import components
 from arrears.llm.word_hashes import BLANK_SEPARATED, hash_windows, hash_words, mixed
 from arrears.session import broadcast_if_small, read_table, table_path, write_parquet
@@ -240,13 +241,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row that has an id."""
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    found = docs.select("doc_id", incidence(F.col("text"), common_ngrams(docs)).alias("i")).select("doc_id", "i.*")
-    rows = write_parquet(found, table_path(spark, "incidence"))
-    own_set = rows.where("n > 0")
-    sets = own_set.groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.any_value("columns").alias("columns")
-    )
-    groups = components(links(docs, rows, sets))
+    with texts_per_batch(spark):
+        found = docs.select("doc_id", incidence(F.col("text"), common_ngrams(docs)).alias("i")).select("doc_id", "i.*")
+        rows = write_parquet(found, table_path(spark, "incidence"))
+        own_set = rows.where("n > 0")
+        sets = own_set.groupBy("set_id").agg(
+            F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.any_value("columns").alias("columns")
+        )
+        groups = components(links(docs, rows, sets))
     firsts = own_set.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(groups, F.col("first") == F.col("node"), "left")
     named = firsts.select("set_id", F.coalesce("component", "first").alias("component"))
     # the empty set is no group, and all of its documents would meet in one task

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes that are hashed together; intermediate arrays take some 50 times as much.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 
 def letter_table(separators: bytes) -> np.ndarray:
