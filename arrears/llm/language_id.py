@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -160,7 +161,7 @@ def identify(text: Column, languages: Languages) -> Column:
         found: list[tuple[str, float]] = []
         block: list[str] = []
         size = 0
-        for text in [*[t or "" for t in texts.to_pylist()], None]:
+        for text in chain((t.as_py() or "" for t in texts), [None]):
             if text is None or (block and size + len(text) > BLOCK_LETTERS):
                 known = block and languages.names
                 found += map(judge, phrase_costs(block, languages)) if known else [("und", 0.0)] * len(block)
@@ -168,6 +169,8 @@ def identify(text: Column, languages: Languages) -> Column:
             if text is not None:
                 block.append(text)
                 size += len(text)
+        # a worker stays for later tasks, and would keep this memory while the executor needs it
+        pa.default_memory_pool().release_unused()
         names, scores = zip(*found, strict=True) if found else ((), ())
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"]

@@ -48,6 +48,8 @@ def ngram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """Sorted distinct n-gram hashes of each text, all below 2**63."""
     for start in range(0, len(texts), SLICE_TEXTS):
         yield from ngram_sets_of_slice(texts.slice(start, SLICE_TEXTS))
+    # a worker stays for later tasks, and would keep this memory while the executor needs it
+    pa.default_memory_pool().release_unused()
 
 
 def ngram_sets_of_slice(texts: pa.Array) -> list[np.ndarray]:
