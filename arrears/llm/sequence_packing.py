@@ -50,25 +50,32 @@ def read_encoding(path: str) -> Encoding:
 
 
 def token_pieces(text: Column, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> Column:
-    """Pieces of a tokenized text: array of ``(start, length, ids_crc32)``, in order."""
+    """Pieces of a tokenized text: array of ``(start, length, ids)``, in order."""
 
-    def cut(ids: np.ndarray) -> list[tuple[int, int, int]]:
-        edges = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
-        return [(a, b - a, zlib.crc32(ids[a:b])) for a, b in zip(edges, edges[1:], strict=False)]
+    def cut(n: int) -> list[tuple[int, int]]:
+        edges = [0, *range(n % size or size, n + 1, size)]
+        return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = read_encoding(tokenizer_path)
+        texts = ids = rows = None
         for batch in batches:
-            pieces, ends = [], [0]
+            pieces, ends, texts = [], [0], [np.zeros(0, np.int32)]
             for text in batch:
                 ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                pieces += cut(np.append(ids, SEPARATOR_ID).astype("<u4"))
+                texts.append(np.append(ids, SEPARATOR_ID).astype(np.int32))
+                pieces += cut(len(texts[-1]))
                 ends.append(len(pieces))
-            columns = np.array(pieces, np.int64).reshape(-1, 3).T
-            rows = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["start", "length", "ids_crc32"])
+            starts, lengths = np.array(pieces, np.int64).reshape(-1, 2).T
+            edges = np.append(0, np.cumsum(lengths)).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(texts)))
+            rows = pa.StructArray.from_arrays([pa.array(starts), pa.array(lengths), ids], ["start", "length", "ids"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
+        del texts, ids, rows
+        # a worker stays for later tasks, and would keep this memory while the executor needs it
+        pa.default_memory_pool().release_unused()
 
-    kind = "array<struct<start:long,length:long,ids_crc32:long>>"
+    kind = "array<struct<start:long,length:long,ids:array<int>>>"
     return F.arrow_udf(tokenize, kind)(text)
 
 
@@ -108,30 +115,50 @@ class BestFit:
         return sequence, self.size - room
 
 
-def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES) -> DataFrame:
-    """``pieces`` (with a ``length`` of 1 to ``size``) and each one's ``sequence_id`` and ``offset``."""
+def checksums(lists: pa.Array) -> pa.Array:
+    """CRC-32 of each list of token ids as little-endian 32-bit numbers."""
+    numbers, edges = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
+    return pa.array([zlib.crc32(numbers[a:b]) for a, b in zip(edges, edges[1:], strict=False)], pa.int64())
+
+
+def pack(
+    pieces: DataFrame, size: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES, summed: bool = False
+) -> DataFrame:
+    """``pieces`` (with a ``length`` of 1 to ``size``) and each one's ``sequence_id`` and ``offset``.
+
+    If ``summed``, ``ids_crc32`` takes the place of ``ids``.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fit = BestFit(size, most_open, TaskContext.get().partitionId() << 33)
         for batch in batches:
+            if summed:
+                batch = batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", checksums(batch["ids"]))
             placed = np.array([fit.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
             batch = batch.append_column("sequence_id", pa.array(placed[:, 0]))
             yield batch.append_column("offset", pa.array(placed[:, 1]))
+        batch = None
+        pa.default_memory_pool().release_unused()
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
+    kinds = [("ids_crc32", "long") if summed and name == "ids" else (name, kind) for name, kind in pieces.dtypes]
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds)
     shuffled = F.xxhash64(*pieces.columns)
     # a lost task that runs again has to see its pieces in the same order
     spread = pieces.repartition(shuffled).sortWithinPartitions(shuffled, *pieces.columns)
     return spread.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """One row for each piece of each document, with its place in the packed sequences."""
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, summed: bool = False) -> DataFrame:
+    """One row for each piece of each document: its token ``ids`` and their place in the packed sequences.
+
+    The ``ids`` of a ``sequence_id``, joined in the order of ``offset``, are a training sequence.
+    If ``summed``, only a checksum of the ids is returned, as ``ids_crc32``.
+    """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = docs.select("doc_id", F.posexplode(token_pieces(docs["text"], path)).alias("piece", "p"))
-    return pack(pieces.select("doc_id", "piece", "p.start", "p.length", "p.ids_crc32"))
+    return pack(pieces.select("doc_id", "piece", "p.start", "p.length", "p.ids"), summed=summed)
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """The whole corpus packed into sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, base, "documents"))
+    """The whole corpus packed into sequences of 2048 tokens, with a checksum in place of each piece's ids."""
+    return pack_documents(read_table(spark, base, "documents"), summed=True)
