@@ -38,6 +38,16 @@ class SecretRule:
     least: int = 1
 
 
+#: A private key from its first to its last line. Where the last line is missing, the key ends with its base64 lines,
+#: before which an encrypted key has header lines. Line breaks may be escaped, and lines quoted or indented. All
+#: repetitions are possessive, so a long key is matched without recursion.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:{gap}*+[A-Za-z]++(?:-[A-Za-z]++)*+:\x20[^\r\n\\]*+)*+"
+    r"(?:{gap}*+[A-Za-z0-9+/=]{{16,}}+)*+(?:{gap}++[A-Za-z0-9+/]++={{0,2}}+(?![^\r\n\\\"']))?+)"
+).format(gap=r"""(?:\\[nrt]|[\s"'>#|,\\])""")
+
 RULES = (
     SecretRule(
         "assign",
@@ -47,7 +57,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", least=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("repo_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
