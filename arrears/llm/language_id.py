@@ -180,10 +180,13 @@ def identify(text: Column, languages: Languages) -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told; a missing ``lang`` is filled in."""
-    told = docs.withColumn("told language", identify(docs["text"], learn(docs))["lang"])
-    columns = [F.coalesce(c, "told language").alias(c) if c == "lang" else F.col(c) for c in docs.columns]
-    return told.where(F.col("told language") != "und").select(*columns)
+    """The documents with a letter in their text; a missing ``lang`` is filled in, unless no document has one."""
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    languages = learn(docs)
+    if not languages.names:
+        return written
+    told = F.coalesce("lang", identify(F.col("text"), languages)["lang"])
+    return written.select(*[told.alias(c) if c == "lang" else F.col(c) for c in docs.columns])
 
 
 def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
