@@ -12,8 +12,8 @@ copies costs n comparisons rather than n squared.
 
 Equal sets are one row from the start. A document without words has an empty set and
 is linked with nothing; one with fewer words than an n-gram has one n-gram of them all.
-Rows that share a ``doc_id`` are grouped each by its own text, and links of one count
-for the other. Rows with a null id are left out.
+Every row has a number of its own, by which it is compared and grouped. Its ``doc_id``
+only names the result, so it may be null or repeated.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ SMALL_COLUMN, CELL_SETS = 12, 2000
 #: Texts whose words are hashed together, which bounds a task's memory.
 SLICE_TEXTS = 500
 COMMON_BIT = np.uint64(1 << 63)
+#: Column with each row's own number.
+NUMBER = "row number"
 
 
 def ngram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -148,22 +150,22 @@ def blocks_allow(a: Column, n_a: Column, b: Column, n_b: Column) -> Column:
 
 
 def plausible(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of documents that their sets' counts by block don't rule out."""
-    ours = rows.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("blocks").alias("ours"))
-    theirs = rows.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("blocks").alias("theirs"))
+    """The ``pairs`` (a, b) of rows that their sets' counts by block don't rule out."""
+    ours = rows.select(F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("blocks").alias("ours"))
+    theirs = rows.select(F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("blocks").alias("theirs"))
     both = pairs.join(ours, "a").join(theirs, "b")
     return both.where(blocks_allow(both["ours"], both["n_a"], both["theirs"], both["n_b"])).select("a", "b").distinct()
 
 
 def multiplied(columns: DataFrame, rows: DataFrame) -> DataFrame:
-    """Plausible pairs (a, b) within large columns (gram, doc_id, linked, far, sets), where a isn't ``linked`` with the hub.
+    """Plausible pairs (a, b) within large columns (gram, row, linked, far, sets), where a isn't ``linked`` with the hub.
 
     A column is cut into cells of bounded size, each of which is one group. Only the
     few pairs that may be alike leave a cell.
     """
-    facts = columns.drop("n").join(rows.select("doc_id", "n", "blocks"), "doc_id")
+    facts = columns.drop("n").join(rows.select("row", "n", "blocks"), "row")
     down, across = F.ceil(F.col("far") / CELL_SETS), F.ceil(F.col("sets") / CELL_SETS)
-    place = F.xxhash64("doc_id")
+    place = F.xxhash64("row")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
     ours = facts.where("not linked").withColumn("i", F.pmod(place, down)).withColumn("j", every(across))
     theirs = facts.withColumn("j", F.pmod(place, across)).withColumn("i", every(down))
@@ -172,9 +174,9 @@ def multiplied(columns: DataFrame, rows: DataFrame) -> DataFrame:
         a, b = cell.filter(cell["ours"]), cell.filter(pc.invert(cell["ours"]))
         pairs = [np.zeros((0, 2), np.int64)]
         if len(a) and len(b):
-            ids, linked = b["doc_id"].to_numpy(), b["linked"].to_numpy()
+            ids, linked = b["row"].to_numpy(), b["linked"].to_numpy()
             sizes, counts = b["n"].to_numpy(), block_counts(b["blocks"])
-            for name, n, blocks in zip(a["doc_id"].to_pylist(), a["n"].to_pylist(), block_counts(a["blocks"]), strict=True):
+            for name, n, blocks in zip(a["row"].to_pylist(), a["n"].to_pylist(), block_counts(a["blocks"]), strict=True):
                 fit = room_for_link(blocks, counts, sizes + n) & (linked | (ids > name))
                 pairs.append(np.stack([np.full(fit.sum(), name), ids[fit]], axis=1))
         found = np.concatenate(pairs)
@@ -185,12 +187,12 @@ def multiplied(columns: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) of documents with their Jaccard ``distance`` and whether they are ``linked``."""
-    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), 1_000_000)
-    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """``pairs`` (a, b) of rows with their Jaccard ``distance`` and whether they are ``linked``."""
+    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), 1_000_000)
+    texts = docs.join(wanted, "row", "left_semi")
     texts = write_parquet(texts, table_path(docs.sparkSession, "compared-texts"))
-    ours = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("ours"))
-    theirs = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("theirs"))
+    ours = texts.select(F.col("row").alias("a"), F.col("text").alias("ours"))
+    theirs = texts.select(F.col("row").alias("b"), F.col("text").alias("theirs"))
     both = pairs.join(ours, "a").join(theirs, "b")
     counted = both.select("a", "b", distance(F.col("ours"), F.col("theirs")).alias("n"))
     linked = 100 * F.col("n.shared") >= LEAST_PERCENT * F.col("n.total")
@@ -198,36 +200,36 @@ def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between the first documents of distinct sets that connect all sets that are alike."""
+    """Links (a, b) between the first rows of distinct sets that connect all sets that are alike."""
     spark = docs.sparkSession
     keep = lambda frame, name: write_parquet(frame, table_path(spark, name))
-    entries = sets.select("doc_id", "n", F.explode("columns").alias("gram"))
+    entries = sets.select("row", "n", F.explode("columns").alias("gram"))
     column = Window.partitionBy("gram")
-    hubs = entries.withColumns({"hub": F.min(F.struct("doc_id", "n")).over(column), "sets": F.count("gram").over(column)})
-    columns = hubs.where("sets > 1").select("gram", "doc_id", "n", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"))
+    hubs = entries.withColumns({"hub": F.min(F.struct("row", "n")).over(column), "sets": F.count("gram").over(column)})
+    columns = hubs.where("sets > 1").select("gram", "row", "n", F.col("hub.row").alias("hub"), F.col("hub.n").alias("hub_n"))
     columns = keep(columns, "shared-columns")
-    others = columns.where("doc_id != hub")
+    others = columns.where("row != hub")
     fitting = others.where(sizes_allow(F.col("n"), F.col("hub_n")))
-    first = keep(fitting.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
+    first = keep(fitting.select(F.col("row").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
     first = keep(plausible(first, rows), "plausible-hub-pairs")
     met = keep(compared(first, docs), "hub-distances")
 
-    placed = others.join(met, (others["doc_id"] == met["a"]) & (others["hub"] == met["b"]), "left").select(
-        "gram", "doc_id", "n", "distance", F.coalesce("linked", F.lit(False)).alias("linked")
+    placed = others.join(met, (others["row"] == met["a"]) & (others["hub"] == met["b"]), "left").select(
+        "gram", "row", "n", "distance", F.coalesce("linked", F.lit(False)).alias("linked")
     )
     # a text that many documents quote fills many columns with the same sets: one of those is enough
     filled = placed.groupBy("gram").agg(
         F.count(F.lit(1)).alias("sets"),
         F.count_if(~F.col("linked")).alias("far"),
-        F.sum(F.xxhash64("doc_id", "linked").cast("decimal(38,0)")).alias("members"),
+        F.sum(F.xxhash64("row", "linked").cast("decimal(38,0)")).alias("members"),
     )
     one = filled.where("far > 0 and sets > 1").groupBy("sets", "far", "members").agg(F.min("gram").alias("gram"))
     left = keep(placed.join(one.drop("members"), "gram"), "columns-left")
     small = left.where(F.col("sets") <= SMALL_COLUMN)
     far = small.where("not linked").select(
-        "gram", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("distance").alias("d_a")
+        "gram", F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("distance").alias("d_a")
     )
-    rest = small.select("gram", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("distance").alias("d_b"), "linked")
+    rest = small.select("gram", F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("distance").alias("d_b"), "linked")
     reach = 1 - LEAST_PERCENT / 100 + 1e-9
     near = F.coalesce(F.abs(F.col("d_a") - F.col("d_b")) <= reach, F.lit(True))
     second = far.join(rest, "gram").where(
@@ -239,32 +241,57 @@ def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     return met.union(compared(second, docs)).where("linked").select("a", "b")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row that has an id."""
-    spark = docs.sparkSession
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written so that every later job sees the same numbers."""
+    rows = docs.withColumn(NUMBER, F.monotonically_increasing_id())
+    return write_parquet(rows, table_path(docs.sparkSession, "numbered-documents"))
+
+
+def first_of_each(numbered_docs: DataFrame) -> DataFrame:
+    """``(row, doc_id, n, first)`` for every row; ``first`` has the ``doc_id`` and ``row`` that lead its group.
+
+    That is the row with the smallest id, or the smallest number where ids are equal or null.
+    """
+    spark = numbered_docs.sparkSession
+    docs = numbered_docs.select(F.col(NUMBER).alias("row"), "doc_id", "text")
     with texts_per_batch(spark):
-        found = docs.select("doc_id", incidence(F.col("text"), common_ngrams(docs)).alias("i")).select("doc_id", "i.*")
-        rows = write_parquet(found, table_path(spark, "incidence"))
+        found = docs.select("row", "doc_id", incidence(F.col("text"), common_ngrams(docs)).alias("i"))
+        rows = write_parquet(found.select("row", "doc_id", "i.*"), table_path(spark, "incidence"))
         own_set = rows.where("n > 0")
         sets = own_set.groupBy("set_id").agg(
-            F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.any_value("columns").alias("columns")
+            F.min("row").alias("row"), F.max("n").alias("n"), F.any_value("columns").alias("columns")
         )
         groups = components(links(docs, rows, sets))
-    firsts = own_set.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(groups, F.col("first") == F.col("node"), "left")
-    named = firsts.select("set_id", F.coalesce("component", "first").alias("component"))
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    firsts = own_set.groupBy("set_id").agg(F.min("row").alias("node"), F.min(own).alias("own"))
+    leaders = firsts.join(groups, "node").groupBy("component").agg(F.min("own").alias("leader"))
+    placed = firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = placed.join(broadcast_if_small(leaders, 1_000_000), "component", "left").select(
+        "set_id", F.coalesce("leader", "own").alias("first")
+    )
     # the empty set is no group, and all of its documents would meet in one task
     key = F.when(F.col("n") > 0, F.col("set_id"))
     return rows.withColumn("set_id", key).join(named, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+        "row", "doc_id", "n", F.coalesce("first", own).alias("first")
+    )
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row.
+
+    A group is named by its smallest ``doc_id``, or by a negative number of its own if no row in it has an id.
+    """
+    name = F.coalesce("first.doc_id", -1 - F.col("first.row"))
+    return first_of_each(numbered(docs.select("doc_id", "text"))).select(
+        "doc_id", F.col("n").alias("n_shingles"), name.alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have a like document with a smaller id."""
-    found = similar_documents(docs)
-    copies = found.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(copies, 1_000_000), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of like ones: that with the smallest id."""
+    rows = numbered(docs)
+    copies = first_of_each(rows).where("first.row != row").select(F.col("row").alias(NUMBER))
+    return rows.join(broadcast_if_small(copies, 1_000_000), NUMBER, "left_anti").select(*docs.columns)
 
 
 def similarity_classes(spark: SparkSession, base: str) -> DataFrame:
