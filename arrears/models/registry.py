@@ -10,9 +10,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from arrears.session import job_dir, run_dir
+from arrears.session import job_dir, run_dir, write_parquet
 from arrears.sources.commits import CommitLog
 
 
@@ -21,9 +21,17 @@ def model_path(spark: SparkSession, name: str) -> str:
     return f"{run_dir(spark)}/models/{name}-{uuid.uuid4().hex[:8]}"
 
 
-def fitted(spark: SparkSession, name: str, key: tuple, fit: Callable[[], PipelineModel]) -> tuple[PipelineModel, str]:
+def fitted(
+    spark: SparkSession,
+    name: str,
+    key: tuple,
+    fit: Callable[[], PipelineModel],
+    tables: dict[str, Callable[[], DataFrame]] | None = None,
+) -> tuple[PipelineModel, str]:
     """The model for ``key`` and its folder: fitted and saved on first use, loaded afterwards.
 
+    ``tables`` are saved with it, for what new data need before the model can score them.
+
     ``key`` names everything the fit depends on: input, settings and, if the
     model's own columns change, a version of them.
     """
@@ -35,5 +43,12 @@ def fitted(spark: SparkSession, name: str, key: tuple, fit: Callable[[], Pipelin
     model = fit()
     path = f"{folder}/saved-{uuid.uuid4().hex}"
     model.save(path)
+    for table, build in (tables or {}).items():
+        write_parquet(build(), f"{path}/tables/{table}")
     log.add([(name, path, 0)])
     return model, path
+
+
+def saved_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table that was saved with the model in ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/tables/{table}")

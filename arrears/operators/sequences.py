@@ -390,27 +390,40 @@ def flatten_padded(padded: DataFrame, keys: list[str], arrays: list[str], length
     )
 
 
-def attach_vectors(examples: DataFrame, vectors: DataFrame, features: list[str]) -> DataFrame:
-    """Append the learned vector of each account id to every history step.
+def attach_vectors(
+    examples: DataFrame, vectors: DataFrame, account_features: list[str], step_features: list[str]
+) -> DataFrame:
+    """Append learned vectors to every history step: those of the loan's account ids, then those of the step's own ids.
 
-    ``vectors`` holds ``(feature, id, vector)``; ``features`` names the
-    dictionary feature of each position of ``account_ids``. All vectors are
-    gathered into one map row (its size is bounded by the dictionaries, and
-    checked) and joined onto every example, so examples are not shuffled. An
+    ``vectors`` holds ``(feature, id, vector)``. The lists name the feature of each
+    position of ``account_ids`` and of a step's ``step_ids``. Each feature's vectors form
+    one array by id, and all arrays are one row (its size is bounded by the
+    dictionaries) that is joined onto every example, so examples are not shuffled. An
     id without a vector gets zeros of its feature's width.
     """
-    width = vectors.groupBy("feature").agg(F.max(F.size("vector")).alias("w"))
-    keyed = vectors.select(F.concat_ws(":", "feature", F.col("id").cast("string")).alias("k"), "vector")
-    lookup = keyed.agg(F.map_from_entries(F.collect_list(F.struct("k", "vector"))).alias("__vectors")).crossJoin(
-        width.agg(F.map_from_entries(F.collect_list(F.struct("feature", "w"))).alias("__widths"))
+    by_id = vectors.groupBy("feature").agg(
+        F.map_from_entries(F.collect_list(F.struct("id", "vector"))).alias("known"),
+        F.max("id").alias("last"),
+        F.max(F.size("vector")).alias("width"),
     )
-    joined = examples.crossJoin(broadcast_if_small(lookup, max_rows=1))
-    parts = []
-    for pos, feature in enumerate(features):
-        key = F.concat(F.lit(f"{feature}:"), F.get(F.col("account_ids"), pos).cast("string"))
-        zeros = F.array_repeat(F.lit(0.0), F.coalesce(F.element_at("__widths", F.lit(feature)), F.lit(0)))
-        parts.append(F.coalesce(F.try_element_at("__vectors", key), zeros))
-    account = F.concat(*parts)
-    return joined.withColumn("features", F.transform("features", lambda f: F.concat(f, account))).drop(
-        "__vectors", "__widths"
+    zeros = F.array_repeat(F.lit(0.0), F.col("width"))
+    table = F.transform(
+        F.sequence(F.lit(0), F.col("last") + 1), lambda i: F.coalesce(F.try_element_at("known", i), zeros)
+    )
+    features = [*account_features, *step_features]
+    lookup = by_id.select("feature", table.alias("table")).agg(
+        *[F.max(F.when(F.col("feature") == f, F.col("table"))).alias(f"__{f}") for f in features]
     )
+    joined = examples.crossJoin(broadcast_if_small(lookup, max_rows=1))
+
+    def vector(feature: str, value: Column) -> Column:
+        known = F.col(f"__{feature}")
+        # the last entry stands for ids beyond those known
+        place = F.least(F.coalesce(value, F.lit(0)), F.size(known) - 1)
+        return F.coalesce(F.get(known, place), F.array().cast("array<double>"))
+
+    account = F.concat(*[vector(f, F.get("account_ids", i)) for i, f in enumerate(account_features)])
+    joined = joined.withColumn("__account", account)
+    own = lambda ids: F.concat(*[vector(f, F.get(ids, i)) for i, f in enumerate(step_features)])
+    longer = F.zip_with("features", "step_ids", lambda step, ids: F.concat(step, F.col("__account"), own(ids)))
+    return joined.withColumn("features", longer).drop("__account", *[f"__{f}" for f in features])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arrears.functions import tail_mass
-from arrears.models import forecast, monthly_pd, registry, transitions
+from arrears.models import categories, forecast, monthly_pd, registry, transitions
 from arrears.models.forecast import HorizonSpec
 from arrears.operators import sequences
 from arrears.operators.macros import scenario_paths
@@ -67,12 +67,22 @@ def _account_train(spark: SparkSession, base: str, ratio: float) -> DataFrame:
     return rows.join(_train_loans(spark, base, ratio), "loan_id", "left_semi")
 
 
-def account_pd_model(spark: SparkSession, base: str, ratio: float = 0.0) -> PipelineModel:
-    """The monthly PD model with the eight account categories, fitted once per session."""
+def _account_pd_model(spark: SparkSession, base: str, ratio: float) -> tuple[PipelineModel, str]:
     def fit() -> PipelineModel:
         return monthly_pd.fit_pd(_account_train(spark, base, ratio), accounts=True)
 
-    return registry.fitted(spark, "monthly_pd_accounts", (stages.source_key(base), ratio), fit)[0]
+    encodings = {"dictionaries": lambda: stages.dictionaries(spark, base), "balance": lambda: stages.balance(spark, base)}
+    return registry.fitted(spark, "monthly_pd_accounts", (stages.source_key(base), ratio, *encodings), fit, encodings)
+
+
+def account_pd_model(spark: SparkSession, base: str, ratio: float = 0.0) -> PipelineModel:
+    """The monthly PD model with the eight account categories, fitted once per input."""
+    return _account_pd_model(spark, base, ratio)[0]
+
+
+def saved_account_pd_model(spark: SparkSession, base: str, ratio: float = 0.0) -> str:
+    """The folder of that model, which also holds the dictionaries and the balance scale of its training data."""
+    return _account_pd_model(spark, base, ratio)[1]
 
 
 def fit_monthly_pd_with_accounts(spark: SparkSession, base: str, ratio: float = 0.0) -> DataFrame:
@@ -82,20 +92,6 @@ def fit_monthly_pd_with_accounts(spark: SparkSession, base: str, ratio: float =
     return monthly_pd.score_pd(model, test)
 
 
-def category_vectors(spark: SparkSession, base: str, ratio: float = 0.0) -> DataFrame:
-    """The fitted account-category weights per id seen in training, joined to the dictionary label by id."""
-    model = account_pd_model(spark, base, ratio)
-    weights = monthly_pd.category_weights(spark, model)
-    accounts = stages.account_matrix(spark, base).join(_train_loans(spark, base, ratio), "loan_id", "left_semi")
-    seen = monthly_pd.seen_ids(accounts)
-    labels = stages.dictionaries(spark, base).select("feature", F.col("id").cast("int").alias("id"), "label")
-    return (
-        seen.join(weights, ["feature", "id"])
-        .join(broadcast_if_small(labels), ["feature", "id"], "left")
-        .select("feature", "id", "label", "vector")
-    )
-
-
 def _horizon_model(
     spark: SparkSession,
     base: str,
@@ -116,12 +112,54 @@ def _horizon_model(
     return registry.fitted(spark, name, key, fit)[0]
 
 
+# Penalty on the weights of the state forecast, picked on validation loans.
+STATE_FORECAST_REG = 3e-4
+
+
+def state_forecast_model(spark: SparkSession, base: str, ratio: float = 5.0) -> tuple[PipelineModel, PipelineModel]:
+    """The forecast from history and category ids: what turns ids into its input, and the model itself."""
+    examples = stages.examples(spark, base, "indexed", 19)
+    key = (stages.source_key(base), ratio)
+
+    def train() -> DataFrame:
+        return examples.where(F.col("train_valid_test_ind") == TRAIN).join(
+            _train_loans(spark, base, ratio), "loan_id", "left_semi"
+        )
+
+    ids, _ = registry.fitted(spark, "state_forecast_ids", key, lambda: categories.fit_categories(train()))
+    spec = HorizonSpec(k=19, categories=len(categories.entries(ids)))
+
+    def fit() -> PipelineModel:
+        return forecast.fit_horizon_model(categories.with_categories(ids, train()), spec, reg_param=STATE_FORECAST_REG)
+
+    return ids, registry.fitted(spark, "state_forecast", (*key, spec, STATE_FORECAST_REG), fit)[0]
+
+
+def forecast_states(models: tuple[PipelineModel, PipelineModel], examples: DataFrame) -> DataFrame:
+    """19-state distributions for the next 12 months of every example."""
+    ids, model = models
+    spec = HorizonSpec(k=19, categories=len(categories.entries(ids)))
+    return forecast.score_horizons(model, categories.with_categories(ids, examples), spec)
+
+
 def fit_state_forecast(spark: SparkSession, base: str, ratio: float = 5.0) -> DataFrame:
     """19-state distribution for each of the next 12 months from history alone, for every test loan."""
-    examples = stages.examples(spark, base, "indexed", 19)
-    spec = HorizonSpec(k=19)
-    model = _horizon_model(spark, base, "state_forecast", examples, spec, ratio)
-    return forecast.score_horizons(model, examples.where(F.col("train_valid_test_ind") == TEST), spec)
+    test = stages.examples(spark, base, "indexed", 19).where(F.col("train_valid_test_ind") == TEST)
+    return forecast_states(state_forecast_model(spark, base, ratio), test)
+
+
+def category_vectors(spark: SparkSession, base: str, ratio: float = 5.0) -> DataFrame:
+    """The state forecast's weights for each id that it was trained on, joined to the id's label.
+
+    A month's id counts from January 2000 and its label is the month as ``yyyymm``.
+    """
+    ids, model = state_forecast_model(spark, base, ratio)
+    vectors = categories.learned_vectors(spark, ids, model.stages[-1])
+    labels = stages.dictionaries(spark, base).select("feature", F.col("id").cast("int").alias("id"), "label")
+    month = F.date_format(F.add_months(F.lit("2000-01-01").cast("date"), F.col("id")), "yyyyMM")
+    return vectors.join(broadcast_if_small(labels), ["feature", "id"], "left").select(
+        "feature", "id", F.when(F.col("feature") == "month", month).otherwise(F.col("label")).alias("label"), "vector"
+    )
 
 
 def fit_point_in_time(spark: SparkSession, base: str, k: int = 19, ratio: float = 15.0) -> DataFrame:
@@ -166,16 +204,20 @@ def score_portfolio(spark: SparkSession, base: str) -> DataFrame:
     return write_parquet(table, table_path(spark, "forecast_table"))
 
 
-def stress_pd_term_structure(spark: SparkSession, base: str) -> DataFrame:
-    """Portfolio PD per month ahead under each supplied scenario, forecasting from the end of the data."""
+def stressed_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """State forecasts from the end of the data for each active loan under each supplied scenario."""
     model = scenario_model(spark, base)
     portfolio = sequences.history_examples(
         stages.sequence_shards(spark, base), stages.macro_table(spark, base), as_of=DATA_END, k=9
     )
     paths = scenario_paths(read_table(spark, base, "macro_scenarios"), stages.macro_stats(spark, base), FORECAST_START)
     inputs = portfolio.crossJoin(broadcast_if_small(paths, max_rows=1000))
-    scored = forecast.score_horizons(model, inputs, SCENARIO_SPEC, carry=["scenario_id"])
-    return scored.groupBy("scenario_id", "horizon").agg(
+    return forecast.score_horizons(model, inputs, SCENARIO_SPEC, carry=["scenario_id"])
+
+
+def stress_pd_term_structure(spark: SparkSession, base: str) -> DataFrame:
+    """Portfolio PD per month ahead under each supplied scenario, forecasting from the end of the data."""
+    return stressed_forecasts(spark, base).groupBy("scenario_id", "horizon").agg(
         F.count(F.lit(1)).cast("bigint").alias("loans"),
         F.avg(tail_mass(F.col("probs"), 7)).alias("mean_pd"),
     )
@@ -237,12 +279,9 @@ def roll_forward_forecast(spark: SparkSession, base: str, feedback: str = "soft"
 
 
 def attach_category_vectors(spark: SparkSession, base: str) -> DataFrame:
-    """Indexed examples with the fitted account-category vectors appended to every history step."""
-    from arrears.operators.encoding import ACCOUNT_CATEGORIES
-
+    """Indexed examples whose history steps also have the vectors of the loan's account ids and of their own month, MSA and servicer."""
     examples = sequences.indexed_examples(stages.examples(spark, base, "indexed", 19))
     vectors = category_vectors(spark, base)
-    features = [feature for feature, _ in ACCOUNT_CATEGORIES]
-    return sequences.attach_vectors(examples, vectors, features).select(
+    return sequences.attach_vectors(examples, vectors, categories.ACCOUNT_FEATURES, categories.STEP_FEATURES).select(
         "loan_id", "train_valid_test_ind", "features", "step_ids", "account_ids", "target", "last_state"
     )

@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from arrears.functions import floored_log
-from arrears.models import forecast, registry, transitions
+from arrears.models import categories, forecast, registry, transitions
 from arrears.plans import model_jobs, model_sql, stages
 from tests.oracle import assert_matches
 
@@ -70,17 +70,29 @@ def test_account_model_scores_unseen_ids_and_beats_the_prior(spark, medium):
     assert model.transform(odd_row).where(F.col("probability").isNotNull()).count() == 1
 
 
-def test_category_vectors_join_labels_by_id(spark, small):
-    vectors = model_jobs.category_vectors(spark, small).toPandas()
-    dicts = stages.dictionaries(spark, small).toPandas()
-    lookup = {(r.feature, int(r.id)): r.label for r in dicts.itertuples()}
-    assert len(vectors) > 0
+def test_category_vectors_have_all_features_and_labels_by_id(spark, medium):
+    vectors = model_jobs.category_vectors(spark, medium).toPandas()
+    lookup = {(r.feature, int(r.id)): r.label for r in stages.dictionaries(spark, medium).collect()}
+    assert set(vectors["feature"]) == {*categories.ACCOUNT_FEATURES, *categories.STEP_FEATURES}
     for r in vectors.itertuples():
-        assert r.label == lookup.get((r.feature, int(r.id)))
-        if r.id == 0:
-            assert r.label is None
-    assert vectors.groupby("feature")["vector"].apply(lambda s: len({len(v) for v in s})).max() == 1
-    assert any(abs(v[0]) > 0 for v in vectors["vector"])
+        month = str(200001 + r.id // 12 * 100 + r.id % 12)
+        assert r.label == (month if r.feature == "month" else lookup.get((r.feature, int(r.id))))
+    for feature in ("state", "month"):
+        assert len({tuple(v) for v in vectors["vector"][vectors["feature"] == feature]}) > 1
+    assert set(map(len, vectors["vector"])) == {len(vectors["vector"][0])}
+
+
+def test_category_ids_change_a_forecast(spark, medium):
+    models = model_jobs.state_forecast_model(spark, medium)
+    one = stages.examples(spark, medium, "indexed", 19).where("train_valid_test_ind = 2").orderBy("loan_id").limit(1)
+    forecasts = lambda examples: {r.horizon: r.probs for r in model_jobs.forecast_states(models, examples).collect()}
+    before = forecasts(one)
+    other_state = F.transform("account_ids", lambda x, i: F.when(i == 0, x % 5 + 1).otherwise(x))
+    other_servicer = F.transform("step_ids", lambda ids: F.array(ids[0], ids[1], ids[2] % 5 + 1))
+    assert forecasts(one.withColumn("account_ids", other_state)) != before
+    assert forecasts(one.withColumn("step_ids", other_servicer)) != before
+    unseen = F.transform("account_ids", lambda x: F.lit(99999))
+    assert sum(forecasts(one.withColumn("account_ids", unseen))[1]) == pytest.approx(1)
 
 
 def _check_forecast(df, k: int):

@@ -106,13 +106,15 @@ def test_history_summary_ignores_later_rows(spark, small):
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
 
 
-def test_account_vectors_are_appended_to_every_step(spark):
+def test_every_step_gets_the_vectors_of_its_loan_and_of_its_own_ids(spark):
     examples = spark.createDataFrame(
-        [(1, [[1.0], [2.0]], [1, 5])], "loan_id long, features array<array<double>>, account_ids array<int>"
+        [(1, [[1.0], [2.0], [3.0]], [1, 5], [[0], [2], [9]])],
+        "loan_id long, features array<array<double>>, account_ids array<int>, step_ids array<array<int>>",
     )
     vectors = spark.createDataFrame(
-        [("state", 1, [0.5, 0.25]), ("purpose", 2, [0.7])], "feature string, id int, vector array<double>"
+        [("state", 1, [0.5, 0.25]), ("purpose", 2, [0.7]), ("msa", 0, [0.1]), ("msa", 2, [0.2])],
+        "feature string, id int, vector array<double>",
     )
-    out = sequences.attach_vectors(examples, vectors, ["state", "purpose"]).first()
-    # Purpose id 5 has no vector, so it adds zeros of the purpose width.
-    assert out.features == [[1.0, 0.5, 0.25, 0.0], [2.0, 0.5, 0.25, 0.0]]
+    out = sequences.attach_vectors(examples, vectors, ["state", "purpose"], ["msa"]).first()
+    # Purpose id 5 and MSA id 9 have no vector, so they add zeros of their feature's width.
+    assert out.features == [[1.0, 0.5, 0.25, 0.0, 0.1], [2.0, 0.5, 0.25, 0.0, 0.2], [3.0, 0.5, 0.25, 0.0, 0.0]]
