@@ -2,18 +2,19 @@
 
 The matrix has a row for each distinct set and a column for each n-gram. Two sets of
 Jaccard similarity ``s`` share an n-gram among the first ``(1 - s)`` of either one in any
-fixed order, so only those columns are multiplied, rare n-grams first. In a column
-every set meets one partner, its hub, instead of every other set. Pairs that their
-sizes rule out, in total or by block of columns, are discarded, and the others' overlap
-is counted over whole sets. Sets that
-aren't linked with their hub then meet the rest of their column, unless their
-distances to the hub prove them too far apart. No link is lost, and a group of n near
-copies costs n comparisons rather than n squared.
+fixed order, so only those columns are multiplied, rare n-grams first.
+
+First every set of a column meets one partner, its hub. That joins most near copies into groups,
+and from then on only pairs of different groups matter. Columns in which more than one group is left
+are multiplied: small ones by a join, large ones in blocks of bounded size, where the n-grams that
+two sets share are added up entry by entry. Pairs that their sizes rule out are discarded. A
+block returns only links that join two of its groups, so always fewer than it has sets. No
+connection between alike documents is lost.
 
 Equal sets are one row from the start. A document without words has an empty set and
 is linked with nothing; one with fewer words than an n-gram has one n-gram of them all.
 Every row has a number of its own, by which it is compared and grouped. Its ``doc_id``
-only names the result, so it may be null or repeated.
+only names the result, so it may be null or repeated. A table without rows gives none.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.columns import texts_per_batch
@@ -38,7 +39,7 @@ ORDER_SAMPLE = 10_000
 #: Blocks of columns in which the n-grams of a set are counted.
 BLOCKS = 256
 #: Columns with more sets than this are multiplied in numpy, in cells of so many sets either way.
-SMALL_COLUMN, CELL_SETS = 12, 2000
+SMALL_COLUMN, CELL_SETS = 12, 500
 #: Texts whose words are hashed together, which bounds a task's memory.
 SLICE_TEXTS = 500
 COMMON_BIT = np.uint64(1 << 63)
@@ -109,16 +110,16 @@ def incidence(text: Column, common: np.ndarray) -> Column:
     return F.arrow_udf(compute, "n long, set_id long, columns array<long>, blocks binary")(text)
 
 
-def distance(a: Column, b: Column) -> Column:
-    """Jaccard distance of two texts' n-gram sets, as ``(shared, total)`` n-grams."""
+def linked(a: Column, b: Column) -> Column:
+    """Whether two texts' n-gram sets are alike."""
 
     def compute(ours: pa.Array, theirs: pa.Array) -> pa.Array:
         pairs = zip(ngram_sets(ours), ngram_sets(theirs), strict=True)
         counts = [(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y)) for x, y in pairs]
         shared, sizes = np.array(counts, np.int64).reshape(-1, 2).T
-        return pa.StructArray.from_arrays([pa.array(shared), pa.array(sizes - shared)], ["shared", "total"])
+        return pa.array(100 * shared >= LEAST_PERCENT * (sizes - shared))
 
-    return F.arrow_udf(compute, "shared long, total long")(a, b)
+    return F.arrow_udf(compute, "boolean")(a, b)
 
 
 def sizes_allow(a: Column, b: Column) -> Column:
@@ -157,46 +158,102 @@ def plausible(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return both.where(blocks_allow(both["ours"], both["n_a"], both["theirs"], both["n_b"])).select("a", "b").distinct()
 
 
-def multiplied(columns: DataFrame, rows: DataFrame) -> DataFrame:
-    """Plausible pairs (a, b) within large columns (gram, row, linked, far, sets), where a isn't ``linked`` with the hub.
+def products(cell: pa.Table) -> pa.Table:
+    """Links (a, b) that join groups of a cell: rows of one block of sets, multiplied with those of another.
 
-    A column is cut into cells of bounded size, each of which is one group. Only the
-    few pairs that may be alike leave a cell.
+    Both blocks have the columns ``row``, ``part``, the group it is in, and ``grams``; ``ours`` tells them apart.
+    """
+    a, b = cell.filter(cell["ours"]), cell.filter(pc.invert(cell["ours"]))
+    found = []
+    if len(a) and len(b):
+        sizes = pc.list_value_length(b["grams"]).to_numpy()
+        grams = pc.list_flatten(b["grams"]).to_numpy()
+        order = np.argsort(grams, kind="stable")
+        grams, owners = grams[order], np.repeat(np.arange(len(b)), sizes)[order]
+        names, groups = np.unique(np.concatenate([a["part"].to_numpy(), b["part"].to_numpy()]), return_inverse=True)
+        ours, theirs = groups[: len(a)], groups[len(a) :]
+        group = np.arange(len(names))
+        rows = b["row"].to_numpy()
+        for row, own, entries in zip(a["row"].to_pylist(), ours, a["grams"], strict=True):
+            entries = entries.values.to_numpy()
+            n = len(entries)
+            fits = 100 * np.minimum(sizes, n) >= LEAST_PERCENT * np.maximum(sizes, n)
+            if not (fits & (group[theirs] != group[own])).any():
+                continue
+            low, high = np.searchsorted(grams, entries, "left"), np.searchsorted(grams, entries, "right")
+            hits = high - low
+            places = np.repeat(low - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+            shared = np.bincount(owners[places], minlength=len(b))
+            alike = fits & (100 * shared >= LEAST_PERCENT * (sizes + n - shared))
+            for k in np.flatnonzero(alike & (group[theirs] != group[own])):
+                if group[theirs[k]] != group[own]:
+                    found.append((row, int(rows[k])))
+                    group[group == group[theirs[k]]] = group[own]
+    links = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def multiplied(columns: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) within large columns (gram, row, part, far, sets, n_far) that join different parts.
+
+    Only sets outside a column's largest part, the ``far`` ones, have to meet the others. A column is cut into
+    cells of bounded size, each of which is one group.
     """
-    facts = columns.drop("n").join(rows.select("row", "n", "blocks"), "row")
-    down, across = F.ceil(F.col("far") / CELL_SETS), F.ceil(F.col("sets") / CELL_SETS)
+    spark = docs.sparkSession
+    wanted = broadcast_if_small(columns.select("row").distinct(), 1_000_000)
+
+    def listed(texts: pa.Array) -> pa.Array:
+        return pa.array([grams.view(np.int64) for grams in ngram_sets(texts)], pa.list_(pa.int64()))
+
+    grams = docs.join(wanted, "row", "left_semi").select("row", F.arrow_udf(listed, "array<long>")("text").alias("grams"))
+    facts = columns.join(write_parquet(grams, table_path(spark, "ngram-sets")), "row")
+    down, across = F.ceil(F.col("n_far") / CELL_SETS), F.ceil(F.col("sets") / CELL_SETS)
     place = F.xxhash64("row")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-    ours = facts.where("not linked").withColumn("i", F.pmod(place, down)).withColumn("j", every(across))
+    ours = facts.where("far").withColumn("i", F.pmod(place, down)).withColumn("j", every(across))
     theirs = facts.withColumn("j", F.pmod(place, across)).withColumn("i", every(down))
-
-    def multiply(cell: pa.Table) -> pa.Table:
-        a, b = cell.filter(cell["ours"]), cell.filter(pc.invert(cell["ours"]))
-        pairs = [np.zeros((0, 2), np.int64)]
-        if len(a) and len(b):
-            ids, linked = b["row"].to_numpy(), b["linked"].to_numpy()
-            sizes, counts = b["n"].to_numpy(), block_counts(b["blocks"])
-            for name, n, blocks in zip(a["row"].to_pylist(), a["n"].to_pylist(), block_counts(a["blocks"]), strict=True):
-                fit = room_for_link(blocks, counts, sizes + n) & (linked | (ids > name))
-                pairs.append(np.stack([np.full(fit.sum(), name), ids[fit]], axis=1))
-        found = np.concatenate(pairs)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
-
     dealt = ours.withColumn("ours", F.lit(True)).unionByName(theirs.withColumn("ours", F.lit(False)))
-    return dealt.groupBy("gram", "i", "j").applyInArrow(multiply, "a long, b long")
+    cells = dealt.select("gram", "i", "j", "row", "part", "grams", "ours").groupBy("gram", "i", "j")
+    return cells.applyInArrow(products, "a long, b long")
 
 
 def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) of rows with their Jaccard ``distance`` and whether they are ``linked``."""
+    """Those ``pairs`` (a, b) of rows whose sets are alike."""
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), 1_000_000)
     texts = docs.join(wanted, "row", "left_semi")
     texts = write_parquet(texts, table_path(docs.sparkSession, "compared-texts"))
     ours = texts.select(F.col("row").alias("a"), F.col("text").alias("ours"))
     theirs = texts.select(F.col("row").alias("b"), F.col("text").alias("theirs"))
-    both = pairs.join(ours, "a").join(theirs, "b")
-    counted = both.select("a", "b", distance(F.col("ours"), F.col("theirs")).alias("n"))
-    linked = 100 * F.col("n.shared") >= LEAST_PERCENT * F.col("n.total")
-    return counted.select("a", "b", (1 - F.col("n.shared") / F.col("n.total")).alias("distance"), linked.alias("linked"))
+    return pairs.join(ours, "a").join(theirs, "b").where(linked(F.col("ours"), F.col("theirs"))).select("a", "b")
+
+
+def columns_with_parts(columns: DataFrame, links: DataFrame) -> DataFrame:
+    """Those ``columns`` (gram, row, n) whose sets ``links`` leave in more than one part.
+
+    Adds each set's ``part`` and whether it is ``far`` from the column's largest one, and the number of
+    sets and of far ones.
+    """
+    parts = broadcast_if_small(components(links), 1_000_000)
+    placed = columns.join(parts, columns["row"] == parts["node"], "left").select(
+        "gram", "row", "n", F.coalesce("component", "row").alias("part")
+    )
+    placed = write_parquet(placed, table_path(columns.sparkSession, "parts-of-columns"))
+    sizes = placed.groupBy("gram", "part").agg(
+        F.count(F.lit(1)).alias("size"), F.sum(F.xxhash64("row").cast("decimal(38,0)")).alias("members")
+    )
+    apart = sizes.groupBy("gram").agg(
+        F.max(F.struct("size", "part")).alias("largest"),
+        F.sum("size").alias("sets"),
+        F.sum("members").alias("members"),
+        F.count(F.lit(1)).alias("parts"),
+    )
+    # a text that many documents quote fills many columns with the same sets: one of those is enough
+    one = apart.where("parts > 1").groupBy("sets", "members").agg(F.min(F.struct("gram", "largest")).alias("one"))
+    n_far = F.col("sets") - F.col("largest.size")
+    far = F.col("part") != F.col("largest.part")
+    return placed.join(one.select("one.*", "sets"), "gram").select(
+        "gram", "row", "n", "part", "sets", n_far.alias("n_far"), far.alias("far")
+    )
 
 
 def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -204,41 +261,29 @@ def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     keep = lambda frame, name: write_parquet(frame, table_path(spark, name))
     entries = sets.select("row", "n", F.explode("columns").alias("gram"))
-    column = Window.partitionBy("gram")
-    hubs = entries.withColumns({"hub": F.min(F.struct("row", "n")).over(column), "sets": F.count("gram").over(column)})
-    columns = hubs.where("sets > 1").select("gram", "row", "n", F.col("hub.row").alias("hub"), F.col("hub.n").alias("hub_n"))
-    columns = keep(columns, "shared-columns")
-    others = columns.where("row != hub")
-    fitting = others.where(sizes_allow(F.col("n"), F.col("hub_n")))
-    first = keep(fitting.select(F.col("row").alias("a"), F.col("hub").alias("b")).distinct(), "hub-pairs")
-    first = keep(plausible(first, rows), "plausible-hub-pairs")
-    met = keep(compared(first, docs), "hub-distances")
-
-    placed = others.join(met, (others["row"] == met["a"]) & (others["hub"] == met["b"]), "left").select(
-        "gram", "row", "n", "distance", F.coalesce("linked", F.lit(False)).alias("linked")
-    )
-    # a text that many documents quote fills many columns with the same sets: one of those is enough
-    filled = placed.groupBy("gram").agg(
-        F.count(F.lit(1)).alias("sets"),
-        F.count_if(~F.col("linked")).alias("far"),
-        F.sum(F.xxhash64("row", "linked").cast("decimal(38,0)")).alias("members"),
-    )
-    one = filled.where("far > 0 and sets > 1").groupBy("sets", "far", "members").agg(F.min("gram").alias("gram"))
-    left = keep(placed.join(one.drop("members"), "gram"), "columns-left")
-    small = left.where(F.col("sets") <= SMALL_COLUMN)
-    far = small.where("not linked").select(
-        "gram", F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("distance").alias("d_a")
-    )
-    rest = small.select("gram", F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("distance").alias("d_b"), "linked")
-    reach = 1 - LEAST_PERCENT / 100 + 1e-9
-    near = F.coalesce(F.abs(F.col("d_a") - F.col("d_b")) <= reach, F.lit(True))
-    second = far.join(rest, "gram").where(
-        (F.col("linked") | (F.col("a") < F.col("b"))) & sizes_allow(F.col("n_a"), F.col("n_b")) & near
+    shared = entries.groupBy("gram").agg(F.min(F.struct("row", "n")).alias("hub"), F.count(F.lit(1)).alias("sets"))
+    columns = keep(entries.join(shared.where("sets > 1").select("gram", "hub"), "gram"), "shared-columns")
+    fitting = columns.where((F.col("row") != F.col("hub.row")) & sizes_allow(F.col("n"), F.col("hub.n")))
+    first = keep(fitting.select(F.col("row").alias("a"), F.col("hub.row").alias("b")).distinct(), "hub-pairs")
+    first = keep(compared(keep(plausible(first, rows), "plausible-hub-pairs"), docs), "hub-links")
+
+    # each set outside its largest column's largest part meets that column first: of a group of near copies, few stay apart
+    large = F.col("sets") > SMALL_COLUMN
+    left = keep(columns_with_parts(columns, first), "columns-left")
+    largest = left.where(F.col("far") & large).groupBy("row").agg(F.max(F.struct("sets", "gram")).alias("column"))
+    chosen = keep(largest.select("column.gram").distinct(), "largest-columns")
+    first = first.union(keep(multiplied(left.join(chosen, "gram"), docs), "largest-columns-links"))
+
+    left = keep(columns_with_parts(columns.join(chosen, "gram", "left_anti"), first), "columns-left")
+    small = left.where(~large)
+    far = small.where("far").select("gram", F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
+    rest = small.select(
+        "gram", F.col("row").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"), F.col("far").alias("far_b")
     )
-    second = plausible(keep(second.select("a", "b").distinct(), "other-pairs"), rows)
-    large = multiplied(left.where(F.col("sets") > SMALL_COLUMN), rows)
-    second = keep(second.union(large).distinct(), "plausible-other-pairs")
-    return met.union(compared(second, docs)).where("linked").select("a", "b")
+    apart = (F.col("part_a") != F.col("part_b")) & (~F.col("far_b") | (F.col("a") < F.col("b")))
+    second = far.join(rest, "gram").where(apart & sizes_allow(F.col("n_a"), F.col("n_b"))).select("a", "b").distinct()
+    second = compared(keep(plausible(keep(second, "other-pairs"), rows), "plausible-other-pairs"), docs)
+    return first.union(second).union(keep(multiplied(left.where(large), docs), "cell-links"))
 
 
 def numbered(docs: DataFrame) -> DataFrame:

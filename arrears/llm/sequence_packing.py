@@ -8,13 +8,15 @@ too many is open, the fullest closes.
 
 Pieces are spread over partitions by a hash, and each partition is packed by itself
 in one pass with bounded memory. A null text counts as empty and yields its
-separator alone. Repeated rows and ids are packed one by one.
+separator alone. Repeated rows and ids are packed one by one. Texts of any length are
+tokenized whole, and a table without rows gives no sequences.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from arrears.llm.word_bpe import byte_letters
 from arrears.session import read_table
@@ -34,6 +37,10 @@ OPEN_SEQUENCES = 1024
 #: How the vocabulary's own pre-tokenizer cuts texts.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The fast encoder gives up on runs of some more blanks than this; the vocabulary's own one takes texts that have them.
+MANY_BLANKS = 100_000
+BLANK_RUN = re.compile(rf"\s{{{MANY_BLANKS}}}")
+
 
 def read_encoding(path: str) -> Encoding:
     """The vocabulary of a byte-level tokenizer file, where a token's id is also its merge rank."""
@@ -58,11 +65,20 @@ def token_pieces(text: Column, tokenizer_path: str, size: int = SEQUENCE_TOKENS)
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = read_encoding(tokenizer_path)
+        slower = Tokenizer.from_file(tokenizer_path)
+        slower.no_truncation()
+        slower.no_padding()
+
+        def encode(text: str) -> np.ndarray | list[int]:
+            if len(text) > MANY_BLANKS and BLANK_RUN.search(text):
+                return slower.encode(text, add_special_tokens=False).ids
+            return encoding.encode_to_numpy(text, allowed_special="all")
+
         texts = ids = rows = None
         for batch in batches:
             pieces, ends, texts = [], [0], [np.zeros(0, np.int32)]
             for text in batch:
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = encode(text.as_py() or "")
                 texts.append(np.append(ids, SEPARATOR_ID).astype(np.int32))
                 pieces += cut(len(texts[-1]))
                 ends.append(len(pieces))
