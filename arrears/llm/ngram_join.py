@@ -193,28 +193,54 @@ def products(cell: pa.Table) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
-def multiplied(columns: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) within large columns (gram, row, part, far, sets, n_far) that join different parts.
-
-    Only sets outside a column's largest part, the ``far`` ones, have to meet the others. A column is cut into
-    cells of bounded size, each of which is one group.
+def possible_entries(cell: pa.Table) -> pa.Table:
+    """Entries (gram, row) of a cell's sets that may be alike with one of another part, by size and block counts."""
+    a, b = cell.filter(cell["ours"]), cell.filter(pc.invert(cell["ours"]))
+    rows = []
+    if len(a) and len(b):
+        theirs, sizes, counts, parts = (b["row"].to_numpy(), b["n"].to_numpy(), block_counts(b["blocks"]), b["part"].to_numpy())
+        partners = np.zeros(len(b), bool)
+        for row, n, part, blocks in zip(*(a[c].to_pylist() for c in ("row", "n", "part")), block_counts(a["blocks"]), strict=True):
+            fit = (parts != part) & room_for_link(blocks, counts, sizes + n)
+            if fit.any():
+                rows.append(row)
+                partners |= fit
+        rows += theirs[partners].tolist()
+    rows = np.unique(np.array(rows, np.int64))
+    return pa.table({"gram": np.full(len(rows), cell["gram"][0].as_py(), np.int64), "row": rows})
+
+
+def in_cells(facts: DataFrame) -> DataFrame:
+    """``facts`` (gram, row, far, sets, n_far) of columns, dealt into cells (gram, i, j) of bounded size.
+
+    In the cells of its column, every far set (then ``ours``) is once with every set.
     """
-    spark = docs.sparkSession
-    wanted = broadcast_if_small(columns.select("row").distinct(), 1_000_000)
-
-    def listed(texts: pa.Array) -> pa.Array:
-        return pa.array([grams.view(np.int64) for grams in ngram_sets(texts)], pa.list_(pa.int64()))
-
-    grams = docs.join(wanted, "row", "left_semi").select("row", F.arrow_udf(listed, "array<long>")("text").alias("grams"))
-    facts = columns.join(write_parquet(grams, table_path(spark, "ngram-sets")), "row")
     down, across = F.ceil(F.col("n_far") / CELL_SETS), F.ceil(F.col("sets") / CELL_SETS)
     place = F.xxhash64("row")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
     ours = facts.where("far").withColumn("i", F.pmod(place, down)).withColumn("j", every(across))
     theirs = facts.withColumn("j", F.pmod(place, across)).withColumn("i", every(down))
     dealt = ours.withColumn("ours", F.lit(True)).unionByName(theirs.withColumn("ours", F.lit(False)))
-    cells = dealt.select("gram", "i", "j", "row", "part", "grams", "ours").groupBy("gram", "i", "j")
-    return cells.applyInArrow(products, "a long, b long")
+    return dealt.drop("far", "sets", "n_far")
+
+
+def multiplied(columns: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links (a, b) within large columns (gram, row, n, part, far, sets, n_far) that join different parts.
+
+    Only sets outside a column's largest part, the ``far`` ones, have to meet the others. A first product
+    of block counts leaves the entries that may be linked at all, and only those bring their n-grams.
+    """
+    keep = lambda frame, name: write_parquet(frame, table_path(docs.sparkSession, name))
+
+    def listed(texts: pa.Array) -> pa.Array:
+        return pa.array([grams.view(np.int64) for grams in ngram_sets(texts)], pa.list_(pa.int64()))
+
+    coarse = in_cells(columns.join(rows.select("row", "blocks"), "row")).groupBy("gram", "i", "j")
+    possible = keep(coarse.applyInArrow(possible_entries, "gram long, row long").distinct(), "possible-entries")
+    wanted = broadcast_if_small(possible.select("row").distinct(), 1_000_000)
+    grams = docs.join(wanted, "row", "left_semi").select("row", F.arrow_udf(listed, "array<long>")("text").alias("grams"))
+    entries = columns.drop("n").join(possible, ["gram", "row"]).join(keep(grams, "ngram-sets"), "row")
+    return in_cells(entries).groupBy("gram", "i", "j").applyInArrow(products, "a long, b long")
 
 
 def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -272,7 +298,7 @@ def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     left = keep(columns_with_parts(columns, first), "columns-left")
     largest = left.where(F.col("far") & large).groupBy("row").agg(F.max(F.struct("sets", "gram")).alias("column"))
     chosen = keep(largest.select("column.gram").distinct(), "largest-columns")
-    first = first.union(keep(multiplied(left.join(chosen, "gram"), docs), "largest-columns-links"))
+    first = first.union(keep(multiplied(left.join(chosen, "gram"), docs, rows), "largest-columns-links"))
 
     left = keep(columns_with_parts(columns.join(chosen, "gram", "left_anti"), first), "columns-left")
     small = left.where(~large)
@@ -283,7 +309,7 @@ def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     apart = (F.col("part_a") != F.col("part_b")) & (~F.col("far_b") | (F.col("a") < F.col("b")))
     second = far.join(rest, "gram").where(apart & sizes_allow(F.col("n_a"), F.col("n_b"))).select("a", "b").distinct()
     second = compared(keep(plausible(keep(second, "other-pairs"), rows), "plausible-other-pairs"), docs)
-    return first.union(second).union(keep(multiplied(left.where(large), docs), "cell-links"))
+    return first.union(second).union(keep(multiplied(left.where(large), docs, rows), "cell-links"))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
