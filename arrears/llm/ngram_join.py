@@ -6,10 +6,10 @@ fixed order, so only those columns are multiplied, rare n-grams first.
 
 First every set of a column meets one partner, its hub. That joins most near copies into groups,
 and from then on only pairs of different groups matter. Columns in which more than one group is left
-are multiplied: small ones by a join, large ones in blocks of bounded size, where the n-grams that
-two sets share are added up entry by entry. Pairs that their sizes rule out are discarded. A
-block returns only links that join two of its groups, so always fewer than it has sets. No
-connection between alike documents is lost.
+are multiplied: small ones by a join, large ones in blocks of bounded size. There a product of coarse
+counts leaves few sets, for which the shared n-grams are then added up entry by entry. Pairs that
+their sizes rule out are discarded. A block returns only links that join two of its groups, so always
+fewer than it has sets. No connection between alike documents is lost.
 
 Equal sets are one row from the start. A document without words has an empty set and
 is linked with nothing; one with fewer words than an n-gram has one n-gram of them all.
@@ -193,21 +193,25 @@ def products(cell: pa.Table) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
-def possible_entries(cell: pa.Table) -> pa.Table:
-    """Entries (gram, row) of a cell's sets that may be alike with one of another part, by size and block counts."""
+def possible_links(cell: pa.Table) -> pa.Table:
+    """Pairs (a, b) that connect a cell's sets of different parts wherever size and block counts leave room for a link."""
     a, b = cell.filter(cell["ours"]), cell.filter(pc.invert(cell["ours"]))
-    rows = []
+    found = []
     if len(a) and len(b):
-        theirs, sizes, counts, parts = (b["row"].to_numpy(), b["n"].to_numpy(), block_counts(b["blocks"]), b["part"].to_numpy())
-        partners = np.zeros(len(b), bool)
-        for row, n, part, blocks in zip(*(a[c].to_pylist() for c in ("row", "n", "part")), block_counts(a["blocks"]), strict=True):
-            fit = (parts != part) & room_for_link(blocks, counts, sizes + n)
-            if fit.any():
-                rows.append(row)
-                partners |= fit
-        rows += theirs[partners].tolist()
-    rows = np.unique(np.array(rows, np.int64))
-    return pa.table({"gram": np.full(len(rows), cell["gram"][0].as_py(), np.int64), "row": rows})
+        sizes, counts, parts = b["n"].to_numpy(), block_counts(b["blocks"]), b["part"].to_numpy()
+        rows = b["row"].to_numpy()
+        names, group = np.unique(np.concatenate([a["row"].to_numpy(), rows]), return_inverse=True)
+        ours, theirs = group[: len(a)], group[len(a) :]
+        group = np.arange(len(names))
+        facts = (a[c].to_pylist() for c in ("row", "n", "part"))
+        for own, row, n, part, blocks in zip(ours, *facts, block_counts(a["blocks"]), strict=True):
+            open_ones = np.flatnonzero((parts != part) & (group[theirs] != group[own]))
+            fit = open_ones[room_for_link(blocks, counts[open_ones], sizes[open_ones] + n)]
+            joined, one = np.unique(group[theirs[fit]], return_index=True)
+            found += [(row, other) for other in rows[fit[one]].tolist()]
+            group[np.isin(group, joined)] = group[own]
+    links = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def in_cells(facts: DataFrame) -> DataFrame:
@@ -224,11 +228,12 @@ def in_cells(facts: DataFrame) -> DataFrame:
     return dealt.drop("far", "sets", "n_far")
 
 
-def multiplied(columns: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
+def multiplied(columns: DataFrame, parts: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Links (a, b) within large columns (gram, row, n, part, far, sets, n_far) that join different parts.
 
     Only sets outside a column's largest part, the ``far`` ones, have to meet the others. A first product
-    of block counts leaves the entries that may be linked at all, and only those bring their n-grams.
+    of block counts shows which sets may be linked at all. These form clusters, however many columns they
+    share, and each cluster is multiplied once with its n-grams.
     """
     keep = lambda frame, name: write_parquet(frame, table_path(docs.sparkSession, name))
 
@@ -236,11 +241,12 @@ def multiplied(columns: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFram
         return pa.array([grams.view(np.int64) for grams in ngram_sets(texts)], pa.list_(pa.int64()))
 
     coarse = in_cells(columns.join(rows.select("row", "blocks"), "row")).groupBy("gram", "i", "j")
-    possible = keep(coarse.applyInArrow(possible_entries, "gram long, row long").distinct(), "possible-entries")
-    wanted = broadcast_if_small(possible.select("row").distinct(), 1_000_000)
+    clusters = components(keep(coarse.applyInArrow(possible_links, "a long, b long"), "possible-links"))
+    clusters = clusters.select(F.col("component").alias("gram"), F.col("node").alias("row"), F.lit(0).alias("n"))
+    clusters = keep(columns_with_parts(clusters, parts), "clusters")
+    wanted = broadcast_if_small(clusters.select("row"), 1_000_000)
     grams = docs.join(wanted, "row", "left_semi").select("row", F.arrow_udf(listed, "array<long>")("text").alias("grams"))
-    entries = columns.drop("n").join(possible, ["gram", "row"]).join(keep(grams, "ngram-sets"), "row")
-    return in_cells(entries).groupBy("gram", "i", "j").applyInArrow(products, "a long, b long")
+    return in_cells(clusters.join(keep(grams, "ngram-sets"), "row")).groupBy("gram", "i", "j").applyInArrow(products, "a long, b long")
 
 
 def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -253,13 +259,12 @@ def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(ours, "a").join(theirs, "b").where(linked(F.col("ours"), F.col("theirs"))).select("a", "b")
 
 
-def columns_with_parts(columns: DataFrame, links: DataFrame) -> DataFrame:
-    """Those ``columns`` (gram, row, n) whose sets ``links`` leave in more than one part.
+def columns_with_parts(columns: DataFrame, parts: DataFrame) -> DataFrame:
+    """Those ``columns`` (gram, row, n) whose sets lie in more than one of the ``parts`` (node, component).
 
     Adds each set's ``part`` and whether it is ``far`` from the column's largest one, and the number of
     sets and of far ones.
     """
-    parts = broadcast_if_small(components(links), 1_000_000)
     placed = columns.join(parts, columns["row"] == parts["node"], "left").select(
         "gram", "row", "n", F.coalesce("component", "row").alias("part")
     )
@@ -293,14 +298,9 @@ def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     first = keep(fitting.select(F.col("row").alias("a"), F.col("hub.row").alias("b")).distinct(), "hub-pairs")
     first = keep(compared(keep(plausible(first, rows), "plausible-hub-pairs"), docs), "hub-links")
 
-    # each set outside its largest column's largest part meets that column first: of a group of near copies, few stay apart
+    parts = broadcast_if_small(components(first), 1_000_000)
+    left = keep(columns_with_parts(columns, parts), "columns-left")
     large = F.col("sets") > SMALL_COLUMN
-    left = keep(columns_with_parts(columns, first), "columns-left")
-    largest = left.where(F.col("far") & large).groupBy("row").agg(F.max(F.struct("sets", "gram")).alias("column"))
-    chosen = keep(largest.select("column.gram").distinct(), "largest-columns")
-    first = first.union(keep(multiplied(left.join(chosen, "gram"), docs, rows), "largest-columns-links"))
-
-    left = keep(columns_with_parts(columns.join(chosen, "gram", "left_anti"), first), "columns-left")
     small = left.where(~large)
     far = small.where("far").select("gram", F.col("row").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
     rest = small.select(
@@ -309,7 +309,7 @@ def links(docs: DataFrame, rows: DataFrame, sets: DataFrame) -> DataFrame:
     apart = (F.col("part_a") != F.col("part_b")) & (~F.col("far_b") | (F.col("a") < F.col("b")))
     second = far.join(rest, "gram").where(apart & sizes_allow(F.col("n_a"), F.col("n_b"))).select("a", "b").distinct()
     second = compared(keep(plausible(keep(second, "other-pairs"), rows), "plausible-other-pairs"), docs)
-    return first.union(second).union(keep(multiplied(left.where(large), docs, rows), "cell-links"))
+    return first.union(second).union(keep(multiplied(left.where(large), parts, docs, rows), "cell-links"))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
