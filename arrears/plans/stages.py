@@ -15,9 +15,14 @@ from arrears.session import input_version, read_table, stage
 from arrears.sources import exports
 
 
-def source_key(base: str) -> str:
-    """Input folder and the version of its files, so that new deliveries are seen by later jobs."""
-    return f"{base.rstrip('/')}@{input_version(SparkSession.active(), base)}"
+#: Tables from which the stages and models of loans are built.
+LOAN_TABLES = ("acquisition", "performance", "macro_observations")
+
+
+def source_key(base: str, tables: tuple[str, ...] = LOAN_TABLES) -> str:
+    """Input folder and the version of some tables in it: later jobs see changes of those, and no others."""
+    folder = base.rstrip("/")
+    return f"{folder}@{input_version(SparkSession.active(), f'{folder}/{{{",".join(tables)}}}.parquet')}"
 
 
 def accounts(spark: SparkSession, base: str) -> DataFrame:
@@ -146,8 +151,9 @@ def _macro(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
             built["table"], built["stats"] = table, stats
         return built["table"], built["stats"]
 
-    stats = stage(spark, "macro_stats", (source_key(base),), lambda: parts()[1])
-    table = stage(spark, "macro_table", (source_key(base),), lambda: parts()[0])
+    key = (source_key(base, ("macro_observations",)),)
+    stats = stage(spark, "macro_stats", key, lambda: parts()[1])
+    table = stage(spark, "macro_table", key, lambda: parts()[0])
     return table, stats
 
 

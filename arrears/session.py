@@ -71,7 +71,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def input_version(spark: SparkSession, base: str) -> str:
-    """A digest of the names, sizes and times of all files below an input folder."""
+    """A digest of the names, sizes and times of all files below an input folder, or below all that a pattern names."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
     each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     return "-".join(str(x) for x in files.agg(F.count("path"), F.sum(each)).first())

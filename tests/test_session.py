@@ -12,7 +12,7 @@ def test_stage_is_built_again_when_the_input_grows(spark, tmp_path):
 
     def rows() -> int:
         table = lambda: spark.read.parquet(f"{base}/t.parquet")
-        return stage(spark, "grown", (source_key(base),), table).count()
+        return stage(spark, "grown", (source_key(base, ("t", "u")),), table).count()
 
     spark.range(5).write.parquet(f"{base}/t.parquet")
     assert rows() == 5
@@ -20,6 +20,15 @@ def test_stage_is_built_again_when_the_input_grows(spark, tmp_path):
     assert rows() == 9
 
 
+def test_other_tables_leave_a_stage_as_it_is(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/t.parquet")
+    before = source_key(str(tmp_path), ("t",))
+    spark.range(5).write.parquet(f"{tmp_path}/documents.parquet")
+    assert source_key(str(tmp_path), ("t",)) == before
+    spark.range(1).write.parquet(f"{tmp_path}/u.parquet")
+    assert source_key(str(tmp_path), ("t", "u")) != before
+
+
 def test_partitioned_table_without_rows_reads_back(spark, tmp_path):
     empty = spark.createDataFrame([], "a int, b string")
     assert write_parquet(empty, str(tmp_path / "empty"), ["b"]).count() == 0
