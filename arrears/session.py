@@ -55,6 +55,23 @@ def run_dir(spark: SparkSession) -> str:
         return _RUN_DIRS[app]
 
 
+def remove_run_tables(spark: SparkSession) -> None:
+    """Remove all tables that this process wrote for itself: stages, intermediate and result tables.
+
+    Call it when their results are saved elsewhere or no longer needed; jobs that run afterwards build
+    their stages anew. Only the process's own run folder goes. Those of other processes stay, and so does
+    what later ones continue: loads, streams, checkpoints and saved models.
+    """
+    app = spark.sparkContext.applicationId
+    with _LOCK:
+        folder = _RUN_DIRS.pop(app, None)
+        for key in [key for key in _STAGES if key[0] == app]:
+            del _STAGES[key]
+    if folder is not None:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def job_dir(spark: SparkSession, job: str, key: tuple) -> str:
     """The folder of one job over one input, the same in every process that shares ``spark.checkpoint.dir``."""
     return f"{shared_dir(spark)}/arrears-jobs/{job}-{hashlib.sha1(repr(key).encode()).hexdigest()[:16]}"

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql.utils import AnalysisException
+
+from arrears import session
 from arrears.plans.stages import source_key
-from arrears.session import stage, write_parquet
+from arrears.session import job_dir, remove_run_tables, run_dir, shared_dir, stage, table_path, write_parquet
 from arrears.sources.dictionaries import load_dictionary, write_dictionary
 
 
@@ -38,3 +42,22 @@ def test_dictionary_labels_keep_their_outer_spaces(spark, tmp_path):
     labels = [(1, " A"), (2, "A "), (3, "A")]
     write_dictionary(spark.createDataFrame(labels, "id int, label string"), str(tmp_path / "d"))
     assert sorted(map(tuple, load_dictionary(spark, str(tmp_path / "d")).collect())) == labels
+
+
+def test_only_the_own_run_folder_is_removed(spark, monkeypatch):
+    # a run of its own, so that the tables of other tests stay
+    monkeypatch.setattr(session, "_RUN_DIRS", {})
+    monkeypatch.setattr(session, "_STAGES", {})
+    own, kept = table_path(spark, "own"), f"{job_dir(spark, 'kept', ('x',))}/{run_dir(spark)[-12:]}"
+    other = f"{shared_dir(spark)}/arrears-run-other-{run_dir(spark)[-12:]}/tables/t"
+    for path in (own, kept, other):
+        write_parquet(spark.range(3), path)
+    staged = lambda: stage(spark, "numbers", ("k",), lambda: spark.range(4))
+    assert staged().count() == 4
+    remove_run_tables(spark)
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(own)
+    assert spark.read.parquet(kept).count() == spark.read.parquet(other).count() == 3
+    assert staged().count() == 4
+    remove_run_tables(spark)
+    remove_run_tables(spark)
