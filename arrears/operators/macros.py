@@ -99,11 +99,6 @@ def build_macro_table(
     return to_wide(standardize(filled, stats), series), stats
 
 
-def macro_vector(columns: list[str] | None = None):
-    """Array column of the macro values of a row, in table column order."""
-    return F.array(*[F.col(c) for c in (columns or MACRO_COLUMNS)])
-
-
 def scenario_paths(
     scenarios: DataFrame, stats: DataFrame, first_month: str, horizon: int = 12, series: list[str] | None = None
 ) -> DataFrame:

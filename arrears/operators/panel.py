@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions import adjusted_delinquency, key_uniform, month_key
 from arrears.operators.encoding import encode
-from arrears.operators.labels import add_default_label, loan_window, month_window, running_window
+from arrears.operators.labels import add_default_label, loan_window, running_window
 from arrears.operators.quality import gapped_flag
 
 # Split cut points on the per-loan uniform r: train below 0.8, validation below 0.9, else test.
