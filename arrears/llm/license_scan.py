@@ -3,12 +3,13 @@
 Every pair of neighbouring words of every document is hashed and joined to the
 places where known notices have that pair. A document that quotes a notice has many
 hits with one offset between its own words and the notice's: a diagonal. Votes are
-counted by diagonal, diagonals a few words apart are merged, as a changed or dropped
-word shifts the rest, and a span counts if enough of the notice stands there.
+counted by diagonal, and diagonals a few words apart are merged, as a changed or
+dropped word shifts the rest. A merged span is verified: it counts if enough
+different places of the notice stand there in the notice's order.
 
 Short names of licenses must stand word for word; longer notices may be edited. A
 null or empty text has no words and no labels. Repeated rows and ids are scanned one
-by one.
+by one; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from arrears.llm.word_hashes import ALPHANUMERIC, hash_windows, hash_words
 from arrears.session import read_table
 
 WINDOW_WORDS = 2
-#: Diagonals at most so far apart belong to one quotation.
+#: Diagonals at most so far apart belong to one quotation. Twice as many are fewer than any edited
+#: notice has words, so two quotations in a row are never merged.
 NEAR_DIAGONALS = 4
 #: Share of an edited notice's word pairs that have to be there.
 LEAST_COVERAGE = 0.6
@@ -85,11 +87,36 @@ def notice_index(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame:
     return spark.createDataFrame(rows, "pair long, notice int, place int")
 
 
+def longest_chain(diagonals: list[dict]) -> tuple[int, int, int]:
+    """Most places of a notice that follow one another in a document, and the first and last word pair of them.
+
+    Each diagonal comes with the places hit on it. A place counts once, and the next
+    one has to stand further on in both the notice and the document.
+    """
+    hits = sorted((place, -(d["diagonal"] + place)) for d in diagonals for place in d["places"])
+    chains: list[tuple[int, int, int]] = []
+    for i, (place, at) in enumerate(hits):
+        before = [c for c, (p, a) in zip(chains, hits[:i], strict=True) if p < place and -a < -at]
+        length, start, _ = max(before, key=lambda c: (c[0], c[1]), default=(0, -at, 0))
+        chains.append((length + 1, start, -at))
+    return max(chains, key=lambda c: (c[0], c[1] - c[2]))
+
+
+def verified(diagonals: Column) -> Column:
+    """``(found, start, last)`` of the longest chain on merged diagonals."""
+
+    def compute(merged: pa.Array) -> pa.Array:
+        found = np.array([longest_chain(m) for m in merged.to_pylist()], np.int64).reshape(-1, 3)
+        return pa.StructArray.from_arrays([pa.array(found[:, i]) for i in range(3)], ["found", "start", "last"])
+
+    return F.arrow_udf(compute, "found long, start long, last long")(diagonals)
+
+
 def quotations(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """One row per document and quoted notice, and one of notice -1 for every document.
 
     Columns: ``row`` (one for each input row), ``doc_id``, ``n_words``, ``notice``, ``start``
-    and ``end`` in words, ``coverage``.
+    and ``end`` in words, ``coverage`` (share of the notice's word pairs).
     """
     spark = docs.sparkSession
     hashed = docs.select(
@@ -100,27 +127,37 @@ def quotations(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFr
     hits = pairs.join(F.broadcast(notice_index(spark, notices)), "pair")
     document = ["row", "doc_id", "n_words"]
     diagonal = (F.col("at") - 1 - F.col("place")).alias("diagonal")
-    votes = hits.groupBy(*document, "notice", diagonal).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("place").alias("low"), F.max("place").alias("high")
-    )
+    # a diagonal has at most as many places as its notice
+    votes = hits.groupBy(*document, "notice", diagonal).agg(F.collect_set("place").alias("places"))
     facts = spark.createDataFrame(
         [(-1, 1, True)] + [(i, len(n.text.split()) - WINDOW_WORDS + 1, n.exact) for i, n in enumerate(notices)],
         "notice int, size int, exact boolean",
     )
-    by_notice = Window.partitionBy("row", "notice").orderBy("diagonal")
-    gap = F.col("diagonal") - F.lag("diagonal").over(by_notice)
-    apart = F.col("exact") | gap.isNull() | (gap > NEAR_DIAGONALS)
-    joined = votes.join(F.broadcast(facts), "notice").withColumn("apart", apart.cast("int"))
-    grouped = joined.withColumn("group", F.sum("apart").over(by_notice)).groupBy(*document, "notice", "size", "exact", "group")
-    spans = grouped.agg(
-        F.sum("votes").alias("votes"),
-        F.min(F.col("diagonal") + F.col("low")).alias("start"),
-        (F.max(F.col("diagonal") + F.col("high")) + WINDOW_WORDS).alias("end"),
+    # Bands overlap by half, so any NEAR_DIAGONALS neighbours share one. An exact name needs a diagonal of its own.
+    band = F.floor(F.col("diagonal") / NEAR_DIAGONALS)
+    bands = F.when(F.col("exact"), F.array("diagonal")).otherwise(F.array(band - 1, band))
+    merged = (
+        votes.join(F.broadcast(facts), "notice")
+        .withColumn("band", F.explode(bands))
+        .groupBy(*document, "notice", "size", "exact", "band")
+        .agg(F.collect_list(F.struct("diagonal", "places")).alias("diagonals"))
+    )
+    needed = F.col("size") * F.when(F.col("exact"), 1.0).otherwise(LEAST_COVERAGE)
+    places = F.size(F.array_distinct(F.flatten("diagonals.places")))
+    spans = merged.where(places >= needed).withColumn("span", verified(F.col("diagonals"))).where(F.col("span.found") >= needed)
+    # both bands of a quotation may hold it: the fuller reading stays
+    by_start = Window.partitionBy("row", "notice").orderBy("span.start", "band")
+    first = F.coalesce(F.col("span.start") > F.lag("span.last").over(by_start), F.lit(True))
+    numbered = spans.withColumn("first", first.cast("int")).withColumn("quotation", F.sum("first").over(by_start))
+    best = numbered.groupBy(*document, "notice", "size", "quotation").agg(
+        F.max(F.struct("span.found", (-F.col("span.start")).alias("before"), "span.last")).alias("span")
     )
-    coverage = F.least(F.lit(1.0), F.col("votes") / F.col("size"))
-    needed = F.when(F.col("exact"), 1.0).otherwise(LEAST_COVERAGE)
-    return spans.select(*document, "notice", "start", "end", coverage.alias("coverage")).where(
-        F.col("coverage") >= needed
+    return best.select(
+        *document,
+        "notice",
+        (-F.col("span.before")).alias("start"),
+        (F.col("span.last") + WINDOW_WORDS).alias("end"),
+        (F.col("span.found") / F.col("size")).alias("coverage"),
     )
 
 

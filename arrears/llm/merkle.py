@@ -1,16 +1,22 @@
-"""Merkle fingerprints of documents: sections of paragraphs of sentences.
+"""Merkle fingerprints of documents: sections of paragraphs of sentences of a few words each.
 
 A fingerprint is the tree's root digest and, after a colon, the short digests of its
 leaves, laid out as the tree: ``|`` between sections, ``;`` between paragraphs and
-``,`` between sentences. Equal texts have equal roots. For unequal texts, branches
-written alike are alike, so only differing ones are looked into.
+``,`` between leaves. A leaf holds up to ``LEAF_WORDS`` words of one sentence, so an
+edit within a long sentence leaves the rest of it recognisable. Equal texts have
+equal roots. For unequal texts, branches written alike are alike, so only differing
+ones are looked into.
 
 A section ends with a paragraph whose digest says so, not after a fixed number, so
-an insertion changes its own section only. A null text counts as empty.
+an insertion changes its own section only. Blank lines belong to the tree, but have
+no leaves: texts aren't alike for them. A null text counts as empty. Each row is
+fingerprinted by itself, so repeated rows get equal fingerprints and an empty table
+gives none.
 """
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections import Counter
 from hashlib import blake2b
 
@@ -18,8 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Hex digits of a leaf as written in a fingerprint; the root is built from whole digests.
-LEAF_DIGITS = 10
+#: Most words in a leaf.
+LEAF_WORDS = 8
+#: Base64 digits of a leaf as written in a fingerprint; the root is built from whole digests.
+LEAF_DIGITS = 6
 #: One paragraph in so many ends its section.
 SECTION_PARAGRAPHS = 8
 
@@ -28,19 +36,31 @@ def digest(parts: bytes) -> bytes:
     return blake2b(parts, digest_size=16).digest()
 
 
+def leaves_of(sentence: str) -> list[str]:
+    words = sentence.split(" ")
+    return [" ".join(words[i : i + LEAF_WORDS]) for i in range(0, len(words), LEAF_WORDS)]
+
+
 def fingerprint_text(text: str) -> str:
-    sections: list[list[str]] = [[]]
-    tops, within = [], []
+    sections: list[list[str]] = []
+    tops, within, paragraphs = [], [], []
     for paragraph in text.split("\n"):
-        leaves = [digest(sentence.encode()) for sentence in paragraph.split(". ")]
-        node = digest(b"".join(leaves))
+        sentences, written = [], []
+        for sentence in paragraph.split(". "):
+            leaves = leaves_of(sentence)
+            digests = [digest(leaf.encode()) for leaf in leaves]
+            sentences.append(digest(b"".join(digests)))
+            written += [b64encode(d)[:LEAF_DIGITS].decode() for d, leaf in zip(digests, leaves, strict=True) if leaf.strip()]
+        node = digest(b"".join(sentences))
         within.append(node)
-        sections[-1].append(",".join([leaf.hex()[:LEAF_DIGITS] for leaf in leaves]))
+        paragraphs.append(",".join(written))
         if node[0] % SECTION_PARAGRAPHS == 0:
             tops.append(digest(b"".join(within)))
-            within = []
-            sections.append([])
-    tops.append(digest(b"".join(within)))
+            sections.append(paragraphs)
+            within, paragraphs = [], []
+    if within:
+        tops.append(digest(b"".join(within)))
+        sections.append(paragraphs)
     return digest(b"".join(tops)).hex() + ":" + "|".join([";".join(s) for s in sections])
 
 
@@ -48,20 +68,21 @@ def tree_of(fingerprint: str) -> list[str]:
     return fingerprint.partition(":")[2].split("|")
 
 
-def shared_leaves(ours: Counter, theirs: Counter) -> int:
-    return sum(min(n, theirs[leaf]) for leaf, n in ours.items())
+def count_leaves(branches: Counter) -> Counter:
+    joined = ",".join(branches.elements()).replace(";", ",")
+    return Counter([leaf for leaf in joined.split(",") if leaf])
 
 
 def likeness_of(a: str, b: str) -> float:
-    """Share of sentences that two fingerprints have in common: 1 if equal, 0 if none is."""
+    """Share of leaves that two fingerprints have in common: 1 if the texts are equal, 0 if none is."""
     if a[:32] == b[:32]:
         return 1.0
     ours, theirs = Counter(tree_of(a)), Counter(tree_of(b))
-    size = lambda branches: sum(n * (s.count(",") + s.count(";") + 1) for s, n in branches.items())
-    total = size(ours) + size(theirs)
     same = ours & theirs
-    leaves = lambda branches: Counter(",".join([s for s in branches.elements() if s]).replace(";", ",").split(","))
-    return 2 * (size(same) + shared_leaves(leaves(ours - same), leaves(theirs - same))) / total
+    alike = count_leaves(same).total()
+    left, right = count_leaves(ours - same), count_leaves(theirs - same)
+    total = 2 * alike + left.total() + right.total()
+    return 2 * (alike + (left & right).total()) / total if total else 0.0
 
 
 def changed_of(a: str, b: str) -> list[int]:
@@ -69,7 +90,7 @@ def changed_of(a: str, b: str) -> list[int]:
     known, number, changed = set(tree_of(b)), 0, []
     paragraphs = {p for branch in known for p in branch.split(";")}
     for branch in tree_of(a):
-        own = branch.split(";") if branch else []
+        own = branch.split(";")
         if branch not in known:
             changed += [number + i for i, p in enumerate(own) if p not in paragraphs]
         number += len(own)
