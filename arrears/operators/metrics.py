@@ -3,9 +3,8 @@
 Ranking metrics are built on a score ladder: rows are first reduced to one row
 per group and distinct score (so ties enter together and a heavily repeated
 score is one row), then cumulative counts from the highest score down are
-computed with bucketed running sums, never with one window over a whole group.
-Buckets are cut at quantiles of the distinct scores, so scores that crowd near
-zero are spread like any others.
+computed as running sums over ranges of scores, never with one window over a whole
+group. The scores themselves are read once.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 
 from arrears.functions import floored_log
 from arrears.operators.ranking import ranked_sums
-from arrears.session import broadcast_if_small
 
 # Current-state segments reported separately, besides 'all'.
 STATE_SEGMENTS = list(range(7))
@@ -48,10 +46,7 @@ def score_ladder(
         F.count(F.when(~positive | positive.isNull(), 1)).cast("bigint").alias("neg"),
     )
     ladder = ranked_sums(per_score, group_cols, "score", ["pos", "neg"], descending=True)
-    totals = per_score.groupBy(*group_cols).agg(
-        F.sum("pos").cast("bigint").alias("P"), F.sum("neg").cast("bigint").alias("N")
-    )
-    return ladder.join(broadcast_if_small(totals), group_cols) if group_cols else ladder.crossJoin(totals)
+    return ladder.withColumnsRenamed({"total_pos": "P", "total_neg": "N"})
 
 
 def roc_points(ladder: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -120,9 +120,9 @@ def calibration_by_period(scores: DataFrame, first: str = "2007-12", last: str =
         .groupBy("run_id", period.alias("period"), "score")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("target").alias("defaults"), F.count("target").alias("known"))
     )
-    totals = per_score.groupBy(*groups).agg(F.sum("rows").alias("all_rows"))
-    ranked = ranked_sums(per_score, groups, "score", ["rows"], inclusive=False).join(totals, groups)
-    band = (F.floor(F.lit(bands) * F.col("cum_rows") / F.col("all_rows")) + 1).cast("int")
+    ranked = ranked_sums(per_score, groups, "score", ["rows"])
+    below = F.col("cum_rows") - F.col("rows")
+    band = (F.floor(F.lit(bands) * below / F.col("total_rows")) + 1).cast("int")
     return ranked.groupBy(*groups, band.alias("band")).agg(
         F.sum("rows").alias("rows"),
         F.min("score").alias("min_score"),

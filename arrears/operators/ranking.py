@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrears.session import broadcast_if_small
+from arrears.session import broadcast_if_small, table_path, write_parquet
 
 DEFAULT_BUCKETS = 1024
-# Ranges of about equally many distinct values over which running sums along them are spread.
-VALUE_RANGES = 128
 
 
 def running_sums(
@@ -49,26 +47,34 @@ def running_sums(
     return joined.drop("__bucket", *[f"__o_{v}" for v in values])
 
 
-def ranked_sums(
-    df: DataFrame,
-    group_cols: list[str],
-    by: str,
-    values: list[str],
-    descending: bool = False,
-    inclusive: bool = True,
-    ranges: int = VALUE_RANGES,
-) -> DataFrame:
-    """Add ``cum_<value>``: running sums along the number ``by``, however its values are spread.
+def ranked_sums(df: DataFrame, group_cols: list[str], by: str, values: list[str], descending: bool = False) -> DataFrame:
+    """Add ``cum_<value>``, running sums along the number ``by``, and ``total_<value>``, sums over the group.
 
-    Buckets are cut at quantiles of the rows given, so values crowded in a
-    narrow range are spread over as many tasks as any others.
+    Rows are shuffled into ranges of groups and numbers once and written with their
+    range, so ``df`` runs a single time. Spark cuts the ranges by a sample and sizes
+    them by bytes, so values crowded in a narrow range are spread like any others. A
+    row then needs the sums of its own range up to it and the totals of earlier ranges.
     """
-    cuts = df.agg(F.percentile_approx(by, [i / ranges for i in range(1, ranges)], 20 * ranges).alias("__cuts"))
-    value = F.col(by)
-    passed = F.size(F.filter("__cuts", (lambda cut: cut > value) if descending else (lambda cut: cut < value)))
-    order = value.desc() if descending else value.asc()
-    cut_up = df.crossJoin(F.broadcast(cuts))
-    return running_sums(cut_up, group_cols, [order], passed, values, inclusive=inclusive).drop("__cuts")
+    spark = df.sparkSession
+    order = F.col(by).desc() if descending else F.col(by).asc()
+    ranged = df.repartitionByRange(*group_cols, order).withColumn("__range", F.spark_partition_id())
+    placed = write_parquet(ranged, table_path(spark, "ranked"))
+    totals = placed.groupBy(*group_cols, "__range").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group_cols,
+        "__range",
+        *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0)).alias(f"__o_{v}") for v in values],
+        *[F.sum(f"__t_{v}").over(group).alias(f"total_{v}") for v in values],
+    )
+    within = Window.partitionBy(*group_cols, "__range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.select("*", *[F.sum(v).over(within).alias(f"__w_{v}") for v in values])
+    return summed.join(offsets, [*group_cols, "__range"]).select(
+        *df.columns,
+        *[(F.col(f"__o_{v}") + F.col(f"__w_{v}")).alias(f"cum_{v}") for v in values],
+        *[f"total_{v}" for v in values],
+    )
 
 
 def unit_bucket(u: Column, buckets: int = DEFAULT_BUCKETS, descending: bool = False) -> Column:
