@@ -235,10 +235,11 @@ def _transition_rows(spark: SparkSession, base: str) -> DataFrame:
 def transition_model(spark: SparkSession, base: str, ratio: float = 1.0) -> PipelineModel:
     """The month-to-month transition model, fitted once per input."""
     def fit() -> PipelineModel:
-        train = _transition_rows(spark, base).where(F.col("train_valid_test_ind") == TRAIN)
-        return transitions.fit_transitions(train.join(_train_loans(spark, base, ratio), "loan_id", "left_semi"))
+        rows = _transition_rows(spark, base)
+        train = rows.where(F.col("train_valid_test_ind") == TRAIN).join(_train_loans(spark, base, ratio), "loan_id", "left_semi")
+        return transitions.fit_transitions(train, rows.where(F.col("train_valid_test_ind") == VALID))
 
-    return registry.fitted(spark, "transitions", (stages.source_key(base), ratio), fit)[0]
+    return registry.fitted(spark, "transitions", (stages.source_key(base), ratio, "deviations from counted rates"), fit)[0]
 
 
 def fit_transition_model(spark: SparkSession, base: str, ratio: float = 1.0) -> DataFrame:

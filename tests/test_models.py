@@ -178,6 +178,26 @@ def test_transition_model_beats_transition_frequencies(spark, medium):
 
     got, want = loss(scored), loss(bench)
     assert math.isfinite(got) and got < want
+    # Few loans are in arrears here: they are forecast at least as well as by the rates, but for rounding.
+    assert loss(scored.where("prev_state > 0")) < loss(bench.where("prev_state > 0")) + 0.005
+
+
+def test_transition_model_gives_the_counted_rates_without_signal_and_learns_deviations(spark):
+    # made up for the test: half of the months in state 1 cure; with a balance above the mean nine in ten do, below it one
+    nothing = {c: F.lit(0.0) for c in transitions.HISTORY_INPUTS} | {"macro": F.array_repeat(F.lit(0.0), 14)}
+    nothing |= {"loan_id": F.col("id"), "yyyymm": F.lit(201001), "prev_state": (F.col("id") % 2).cast("int")}
+    flat = spark.range(4000).withColumns(nothing).withColumn("next_state", F.expr("int(prev_state * (floor(id / 2) % 2))"))
+    model = transitions.fit_transitions(transitions.with_transition_inputs(flat))
+    probs = {r.prev_state: r.probs for r in transitions.score_transitions(model, transitions.with_transition_inputs(flat)).collect()}
+    assert probs[0][0] > 0.999 and probs[1][:2] == pytest.approx([0.5, 0.5], abs=1e-3)
+    assert all(len(p) == 9 and min(p) > 0 for p in probs.values())
+    high = F.expr("floor(id / 2) % 2")
+    cured = F.expr("int(if(prev_state = 0, 0, if(floor(id / 4) % 10 = 0, 1 - floor(id / 2) % 2, floor(id / 2) % 2)))")
+    told = transitions.with_transition_inputs(flat.withColumn("prev_upb", 1.0 - 2.0 * high).withColumn("next_state", cured))
+    # the validation months prefer the weak penalty
+    model = transitions.fit_transitions(told.where("id < 3000"), told.where("id >= 3000"), (1e-6, 10.0))
+    late = transitions.score_transitions(model, told.where("id >= 3000 and prev_state = 1"))
+    assert transitions.transition_loss(late) < 0.5 < math.log(2)
 
 
 def test_fitted_transitions_follow_history_and_the_macro_path(spark, medium):
