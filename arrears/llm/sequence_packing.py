@@ -8,7 +8,8 @@ too many is open, the fullest closes.
 
 Pieces are spread over partitions by a hash, and each partition is packed by itself
 in one pass with bounded memory. A null text counts as empty and yields its
-separator alone. Repeated rows and ids are packed one by one. Texts of any length are
+separator alone. Documents can be kept apart by a column, such as their language: then no
+sequence mixes its values. Repeated rows and ids are packed one by one. Texts of any length are
 tokenized whole, and a table without rows gives no sequences.
 """
 
@@ -138,19 +139,31 @@ def checksums(lists: pa.Array) -> pa.Array:
 
 
 def pack(
-    pieces: DataFrame, size: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES, summed: bool = False
+    pieces: DataFrame,
+    size: int = SEQUENCE_TOKENS,
+    most_open: int = OPEN_SEQUENCES,
+    summed: bool = False,
+    apart: str | None = None,
 ) -> DataFrame:
     """``pieces`` (with a ``length`` of 1 to ``size``) and each one's ``sequence_id`` and ``offset``.
 
-    If ``summed``, ``ids_crc32`` takes the place of ``ids``.
+    If ``summed``, ``ids_crc32`` takes the place of ``ids``. Pieces that differ in the column ``apart`` share no sequence.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fit = BestFit(size, most_open, TaskContext.get().partitionId() << 33)
+        next_id = TaskContext.get().partitionId() << 33
+        fits: dict[str | None, BestFit] = {}
         for batch in batches:
             if summed:
                 batch = batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", checksums(batch["ids"]))
-            placed = np.array([fit.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
+            groups = batch[apart].to_pylist() if apart else [None] * len(batch)
+            places = []
+            for group, length in zip(groups, batch["length"].to_pylist(), strict=True):
+                fit = fits.get(group) or fits.setdefault(group, BestFit(size, most_open, next_id))
+                fit.next_id = next_id
+                places.append(fit.place(length))
+                next_id = fit.next_id
+            placed = np.array(places, np.int64).reshape(-1, 2)
             batch = batch.append_column("sequence_id", pa.array(placed[:, 0]))
             yield batch.append_column("offset", pa.array(placed[:, 1]))
         batch = None
@@ -164,15 +177,19 @@ def pack(
     return spread.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, summed: bool = False) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, summed: bool = False, apart: str | None = None
+) -> DataFrame:
     """One row for each piece of each document: its token ``ids`` and their place in the packed sequences.
 
     The ``ids`` of a ``sequence_id``, joined in the order of ``offset``, are a training sequence.
-    If ``summed``, only a checksum of the ids is returned, as ``ids_crc32``.
+    If ``summed``, only a checksum of the ids is returned, as ``ids_crc32``. Documents that differ in the
+    column ``apart`` share no sequence; the pieces have that column too.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = docs.select("doc_id", F.posexplode(token_pieces(docs["text"], path)).alias("piece", "p"))
-    return pack(pieces.select("doc_id", "piece", "p.start", "p.length", "p.ids"), summed=summed)
+    kept = [apart] if apart else []
+    pieces = docs.select("doc_id", *kept, F.posexplode(token_pieces(docs["text"], path)).alias("piece", "p"))
+    return pack(pieces.select("doc_id", "piece", "p.start", "p.length", "p.ids", *kept), summed=summed, apart=apart)
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

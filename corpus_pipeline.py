@@ -34,8 +34,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's tokens with their place in training sequences."""
-    return sequence_packing.pack_documents(docs)
+    """Every document's tokens with their place in training sequences, each of which holds one language."""
+    return sequence_packing.pack_documents(docs, apart="lang")
 
 
 STAGES = [
