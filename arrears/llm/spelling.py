@@ -89,7 +89,9 @@ def trie_edges(words: DataFrame) -> DataFrame:
     kept = entries.groupBy("node").agg(
         F.collect_set(following).alias("next"), F.max(F.col("depth") == F.col("start")).alias("starts")
     ).where("size(next) > 1 or array_contains(next, '') or starts")
-    stops = entries.join(kept.select("node", F.array_join("next", "").alias("onward")), "node").groupBy("back", "word", "n", "letters").agg(
+    # Spark takes the size of exploded rows for that of the words, and would broadcast them all
+    onward = kept.select("node", F.array_join("next", "").alias("onward")).hint("merge")
+    stops = entries.join(onward, "node").groupBy("back", "word", "n", "letters").agg(
         F.sort_array(F.collect_list(F.struct("depth", "node", "onward"))).alias("stops")
     )
     steps = stops.where(F.size("stops") > 1).select(
@@ -151,7 +153,7 @@ def neighbours(words: DataFrame) -> DataFrame:
     keep = lambda frame, name: write_parquet(frame, table_path(frame.sparkSession, name))
     edges = keep(trie_edges(words), "spelling-edges")
     start = node(F.col("start")).alias("node")
-    frontier = sides(words).select("word", "letters", F.col("start").alias("position"), F.lit(0).alias("edits"), start)
+    frontier = sides(words).select("word", "letters", F.col("start").alias("position"), F.lit(0).alias("edits"), start).hint("merge")
     left = F.length("letters") - F.col("position")
     found = None
     while found is None or not frontier.isEmpty():

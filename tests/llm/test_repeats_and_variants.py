@@ -92,6 +92,12 @@ def test_variants_equal_brute_force(spark):
     assert any(root(w) != forms[w] for w in forms)
 
 
+def test_the_trie_is_built_without_broadcasts(spark):
+    words = spark.createDataFrame([("letters", 5), ("letter", 9)], "word string, n long")
+    plan = spelling.trie_edges(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_words(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert spelling.spelling_variants(docs, 3, 1).count() == 0
