@@ -12,11 +12,11 @@ from arrears.operators.labels import loan_window, month_window
 def key_violations(df: DataFrame, table_name: str, keys: list[str], key_value) -> DataFrame:
     """Keys with a NULL part or more than one row, with row and distinct-row counts.
 
-    Copies are combined first by grouping on every column (with map-side partial
-    aggregation), so a key held by a huge group of copies is counted without
-    moving the copies themselves.
+    Rows are dealt out by key first, so each task compares the rows of a bounded
+    share of the keys, and both groupings follow one exchange. Copies are counted
+    as they are read and take no memory.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
     per_key = copies.groupBy(*keys).agg(
         F.sum("__copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

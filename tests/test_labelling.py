@@ -64,3 +64,21 @@ def test_dictionary_files_round_trip(spark, small):
         write_dictionary(built, path)
         back = load_dictionary(spark, path)
         assert sorted(back.collect()) == sorted(built.select("id", "label").collect())
+
+
+ROWS = [("1", 1, "a"), ("1", 1, "a"), ("1", 1, None), (None, 1, "a")]
+
+
+def assert_dealt_out_first(frame):
+    """Rows are compared after the only exchange, so no task holds all rows of its file. Plans list the last step first."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_keys_are_dealt_out_before_rows_are_compared(spark):
+    from arrears.operators.quality import key_violations
+
+    rows = spark.createDataFrame(ROWS, "loan_id string, rpt_period int, x string")
+    keys = key_violations(rows, "t", ["loan_id", "rpt_period"], rows["loan_id"])
+    assert_dealt_out_first(keys)
+    assert {tuple(r) for r in keys.collect()} == {("t", "1", 3, 2), ("t", None, 1, 1)}
