@@ -54,6 +54,16 @@ LABELLED_COLUMNS = [
 ]
 
 
+def distinct_months(performance: DataFrame) -> DataFrame:
+    """Exact repeats of panel rows once.
+
+    Rows are dealt out by loan first. Each task then drops the copies among a bounded share of
+    the loans, and loan windows need no further exchange. Combining copies before the
+    exchange would hold all rows of a large file in memory, as few of them repeat.
+    """
+    return performance.repartition("loan_id").dropDuplicates()
+
+
 def keep_known_loans(panel: DataFrame, accounts: DataFrame) -> DataFrame:
     """Drop panel rows of loans with no account row (a semi join: no account column is taken)."""
     return panel.join(accounts.select("loan_id"), "loan_id", "left_semi")
@@ -73,13 +83,8 @@ def drop_conflicting_loans(panel: DataFrame) -> DataFrame:
 
 
 def base_panel(performance: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Known loans' rows, exact repeats once, conflicting loans left out, with ``dlq``.
-
-    Exact repeats are removed first: the distinct aggregation combines copies on
-    the map side, so a heavily repeated row never lands whole in one task.
-    """
-    distinct_rows = performance.dropDuplicates()
-    known = keep_known_loans(distinct_rows, accounts)
+    """Known loans' rows, exact repeats once, conflicting loans left out, with ``dlq``."""
+    known = keep_known_loans(distinct_months(performance), accounts)
     return drop_conflicting_loans(known).withColumn("dlq", parse_delinquency(F.col("del")))
 
 

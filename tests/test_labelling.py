@@ -82,3 +82,11 @@ def test_keys_are_dealt_out_before_rows_are_compared(spark):
     keys = key_violations(rows, "t", ["loan_id", "rpt_period"], rows["loan_id"])
     assert_dealt_out_first(keys)
     assert {tuple(r) for r in keys.collect()} == {("t", "1", 3, 2), ("t", None, 1, 1)}
+
+
+def test_loans_are_dealt_out_before_repeats_are_dropped(spark):
+    from arrears.operators.labels import distinct_months
+
+    once = distinct_months(spark.createDataFrame(ROWS, "loan_id string, rpt_period int, x string"))
+    assert_dealt_out_first(once)
+    assert once.count() == 3
