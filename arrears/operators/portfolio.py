@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions import adjusted_delinquency, clip_state
 from arrears.functions.states import months_apart
-from arrears.operators.labels import drop_conflicting_loans, month_window
+from arrears.operators.labels import distinct_months, drop_conflicting_loans, month_window
 from arrears.operators.ranking import ranked_sums
 
 # Reasons for a zero balance that end a loan with a loss or gain: third-party or short sale, sale of the property.
@@ -81,7 +81,7 @@ def loss_severity(performance: DataFrame) -> DataFrame:
         return sum((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in columns), F.lit(0.0))
 
     sold = F.when(F.col("zero_bal_code").isin(LIQUIDATED), F.col("rpt_period"))
-    months = drop_conflicting_loans(performance.dropDuplicates()).select(
+    months = drop_conflicting_loans(distinct_months(performance)).select(
         "loan_id",
         "rpt_period",
         F.col("current_upb").cast("double").alias("upb"),
