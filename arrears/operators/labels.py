@@ -54,6 +54,19 @@ LABELLED_COLUMNS = [
 ]
 
 
+#: Panel rows that a task holds at most, on average, to find copies among them.
+TASK_MONTHS = 250_000
+
+
+def by_loan(performance: DataFrame) -> DataFrame:
+    """Deal rows out by loan, to more tasks the more rows there are, so that tasks don't grow with the panel."""
+    spark = performance.sparkSession
+    tasks = performance.count() // TASK_MONTHS + 1
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return performance.repartition("loan_id")
+    return performance.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), "loan_id")
+
+
 def distinct_months(performance: DataFrame) -> DataFrame:
     """Exact repeats of panel rows once.
 
@@ -61,7 +74,7 @@ def distinct_months(performance: DataFrame) -> DataFrame:
     the loans, and loan windows need no further exchange. Combining copies before the
     exchange would hold all rows of a large file in memory, as few of them repeat.
     """
-    return performance.repartition("loan_id").dropDuplicates()
+    return by_loan(performance).dropDuplicates()
 
 
 def keep_known_loans(panel: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -90,3 +90,13 @@ def test_loans_are_dealt_out_before_repeats_are_dropped(spark):
     once = distinct_months(spark.createDataFrame(ROWS, "loan_id string, rpt_period int, x string"))
     assert_dealt_out_first(once)
     assert once.count() == 3
+
+
+def test_a_larger_panel_is_dealt_out_to_more_tasks(spark, monkeypatch):
+    from arrears.operators import labels
+
+    monkeypatch.setattr(labels, "TASK_MONTHS", 10)
+    months = spark.range(400).selectExpr("cast(id div 2 as string) loan_id", "cast(id % 2 as int) rpt_period")
+    once = labels.distinct_months(months.union(months.limit(5)))
+    assert once.rdd.getNumPartitions() == 41
+    assert once.count() == 400
